@@ -116,17 +116,24 @@ def outcome_level() -> Column:
     return F.when(o == F.lit(LOCATED), F.col("_level")).when(o != F.lit(RETRY), F.lit(-1)).cast("int")
 
 
+class Gazetteer:
+    """A gazetteer prepared for lookups: deduplicated, parsed once, and size-checked."""
+
+    def __init__(self, gazetteer: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_GAZETTEER_ROWS):
+        self.answers = prepare_gazetteer(gazetteer)
+        self.broadcast_ok = gazetteer_is_small(gazetteer, max_broadcast_rows)
+
+
 def geocoded(
     events: DataFrame,
-    gazetteer: DataFrame,
+    gazetteer: DataFrame | Gazetteer,
     compat: bool = False,
     only: Column | None = None,
     keep_response: bool = False,
 ) -> DataFrame:
     """Events with phrase, entities, place_query, the looked-up answer, `outcome` and `new_level`."""
-    answers = prepare_gazetteer(gazetteer)
-    small = gazetteer_is_small(gazetteer)
-    looked = lookup_answers(with_place_query(events, compat, only), answers, small, keep_response)
+    g = gazetteer if isinstance(gazetteer, Gazetteer) else Gazetteer(gazetteer)
+    looked = lookup_answers(with_place_query(events, compat, only), g.answers, g.broadcast_ok, keep_response)
     out = looked.withColumn("outcome", outcome())
     if only is not None:
         out = out.withColumn("outcome", F.when(only, F.col("outcome")))
