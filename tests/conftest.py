@@ -68,6 +68,21 @@ def duck(base: str, sql: str) -> list[tuple]:
     return con.execute(sql).fetchall()
 
 
+def duck_chain(base: str, steps: list[str], sql: str) -> list[tuple]:
+    """Run `sql` after replacing the event table by the result of each step in turn."""
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+    for i, step in enumerate(steps):
+        con.execute(f"CREATE TABLE step_{i} AS {step}")
+        con.execute("DROP VIEW IF EXISTS incident_events")
+        con.execute(f"CREATE OR REPLACE VIEW incident_events AS SELECT * FROM step_{i}")
+    return con.execute(sql).fetchall()
+
+
 def assert_same_rows(actual, expected, ordered: bool = False):
     a, e = norm_rows(actual), norm_rows(expected)
     if not ordered:
