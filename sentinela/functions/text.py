@@ -56,8 +56,8 @@ def compat_pattern(lang: str | None) -> str:
 
 
 def _first_group(text: Column, pattern: str) -> Column:
-    # regexp_extract gives '' when nothing matches; an empty capture means no phrase.
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    # regexp_extract gives '' when nothing matches; callers turn '' into null.
+    return F.regexp_extract(text, pattern, 1)
 
 
 def location_phrase(
@@ -66,7 +66,10 @@ def location_phrase(
     prepositions: dict[str, list[str]] | None = None,
     compat: bool = False,
 ) -> Column:
-    """The part of a text that probably names a place, chosen by the post's language."""
+    """The part of a text that probably names a place, chosen by the post's language.
+
+    Gives '' when there is none; `nullif(..., '')` turns that into null.
+    """
     table = prepositions or PREPOSITIONS
     languages = list(PHRASE_COMPAT_CLASS) if compat else list(table)
 

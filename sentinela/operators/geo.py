@@ -7,11 +7,11 @@
 5. Each event gets an outcome: no_phrase, no_entity, located, not_found or retry.
 
 The gazetteer is deduplicated and every answer is parsed once per distinct
-query, before the join, so the event side never parses JSON. When the gazetteer
-is small (checked by its row count) it is broadcast and the event table streams
-through a hash lookup without a shuffle; otherwise the join is shuffled, and the
-many events with no query are routed around it so that null keys cannot pile up
-in one partition.
+query, before the join, so the event side never parses JSON. The prepared
+gazetteer is joined by key; Spark broadcasts it when its size statistics are
+under the broadcast threshold (the event table then streams through a hash
+lookup with no shuffle) and shuffles both sides otherwise, with the many events
+that have no query spread over all partitions rather than on one null key.
 """
 
 from __future__ import annotations
@@ -23,9 +23,6 @@ from sentinela.functions import geocode as G
 from sentinela.functions.text import location_phrase, place_entities, place_query
 from sentinela.schemas import EVENT_KEY
 
-# Largest gazetteer (in stored rows) that is broadcast to every task.
-MAX_BROADCAST_GAZETTEER_ROWS = 200_000
-
 NO_PHRASE = "no_phrase"
 NO_ENTITY = "no_entity"
 LOCATED = "located"
@@ -49,52 +46,50 @@ ANSWER_COLUMNS = [
 
 def with_place_query(events: DataFrame, compat: bool = False, only: Column | None = None) -> DataFrame:
     """Adds `phrase`, `entities` and `place_query`. With `only`, other rows get nulls."""
-    phrase = location_phrase(F.col("event_desc"), F.col("lang"), compat=compat)
+    capture = location_phrase(F.col("event_desc"), F.col("lang"), compat=compat)
     if only is not None:
-        phrase = F.when(only, phrase)
-    out = events.withColumn("phrase", phrase).withColumn("entities", place_entities(F.col("phrase")))
+        capture = F.when(only, capture)
+    staged = events.withColumn("_capture", capture)
+    out = staged.withColumn("phrase", F.nullif(F.col("_capture"), F.lit(""))).drop("_capture")
+    out = out.withColumn("entities", place_entities(F.col("phrase")))
     return out.withColumn("place_query", place_query(F.col("entities")))
 
 
 def prepare_gazetteer(gazetteer: DataFrame) -> DataFrame:
-    """One row per query key with its answer parsed and flattened."""
+    """One row per query key with its answer parsed (once) and flattened."""
     distinct = gazetteer.dropDuplicates(["query_key"])
-    answer = G.parse_answer(F.col("response"))
-    parses = G.answer_parses(F.col("response"))
+    parsed = distinct.withColumn("_answer", G.parse_answer(F.col("response"))).withColumn(
+        "_parses", G.answer_parses(F.col("response"))
+    )
+    answer = F.col("_answer")
     flat = G.flattened_answer_columns(answer)
-    return distinct.select(
+    names = ["latitude", "longitude"] + [p for p, _, _ in G.ADDRESS_PARTS]
+    return parsed.select(
         F.col("query_key"),
         F.col("response"),
         F.lit(True).alias("_matched"),
-        F.when(parses, answer.getField("status")).alias("_status"),
-        parses.alias("_parses"),
-        *[c.alias("_" + name) for c, name in zip(flat, ["latitude", "longitude"] + [p for p, _, _ in G.ADDRESS_PARTS])],
+        F.when(F.col("_parses"), answer.getField("status")).alias("_status"),
+        F.col("_parses"),
+        *[c.alias("_" + name) for c, name in zip(flat, names)],
         G.location_level(answer).alias("_level"),
     )
 
 
-def gazetteer_is_small(gazetteer: DataFrame, max_rows: int = MAX_BROADCAST_GAZETTEER_ROWS) -> bool:
-    """Row-count check that decides whether the gazetteer may be broadcast."""
-    return gazetteer.limit(max_rows + 1).count() <= max_rows
+def lookup_answers(with_query: DataFrame, answers: DataFrame, keep_response: bool = False) -> DataFrame:
+    """Left-join each row's lower-cased `place_query` to the prepared gazetteer.
 
-
-def lookup_answers(
-    with_query: DataFrame, answers: DataFrame, broadcast_ok: bool, keep_response: bool = False
-) -> DataFrame:
-    """Left-join each row's lower-cased `place_query` to the prepared gazetteer."""
+    Spark broadcasts the prepared gazetteer when its estimated size is under the
+    broadcast threshold and shuffles both sides otherwise. Rows without a query
+    join on a per-row key that no gazetteer key can equal (it starts with a NUL
+    character), so in a shuffled join they spread over all partitions instead of
+    piling up on the null key, and the event table is scanned once.
+    """
     cols = ["query_key"] + (["response"] if keep_response else []) + ANSWER_COLUMNS
     side = answers.select(*cols)
-    keyed = with_query.withColumn("_query_key", F.lower(F.col("place_query")))
-    if broadcast_ok:
-        joined = keyed.join(F.broadcast(side), keyed["_query_key"] == side["query_key"], "left")
-        return joined.drop("query_key", "_query_key")
-    has_query = keyed.where(F.col("_query_key").isNotNull())
-    no_query = keyed.where(F.col("_query_key").isNull())
-    joined = has_query.join(side, has_query["_query_key"] == side["query_key"], "left").drop("query_key")
-    for c in side.columns:
-        if c != "query_key":
-            no_query = no_query.withColumn(c, F.lit(None).cast(side.schema[c].dataType))
-    return joined.unionByName(no_query).drop("_query_key")
+    no_match = F.concat(F.lit("\u0000"), F.col("source_type"), F.lit(":"), F.col("source_id").cast("string"))
+    keyed = with_query.withColumn("_query_key", F.coalesce(F.lower(F.col("place_query")), no_match))
+    joined = keyed.join(side, keyed["_query_key"] == side["query_key"], "left")
+    return joined.drop("query_key", "_query_key")
 
 
 def outcome() -> Column:
@@ -117,11 +112,10 @@ def outcome_level() -> Column:
 
 
 class Gazetteer:
-    """A gazetteer prepared for lookups: deduplicated, parsed once, and size-checked."""
+    """A gazetteer prepared for lookups: deduplicated and parsed once per query key."""
 
-    def __init__(self, gazetteer: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_GAZETTEER_ROWS):
+    def __init__(self, gazetteer: DataFrame):
         self.answers = prepare_gazetteer(gazetteer)
-        self.broadcast_ok = gazetteer_is_small(gazetteer, max_broadcast_rows)
 
 
 def geocoded(
@@ -133,7 +127,7 @@ def geocoded(
 ) -> DataFrame:
     """Events with phrase, entities, place_query, the looked-up answer, `outcome` and `new_level`."""
     g = gazetteer if isinstance(gazetteer, Gazetteer) else Gazetteer(gazetteer)
-    looked = lookup_answers(with_place_query(events, compat, only), g.answers, g.broadcast_ok, keep_response)
+    looked = lookup_answers(with_place_query(events, compat, only), g.answers, keep_response)
     out = looked.withColumn("outcome", outcome())
     if only is not None:
         out = out.withColumn("outcome", F.when(only, F.col("outcome")))
