@@ -62,23 +62,57 @@ def _classify(line: Column, post: Column) -> Column:
     )
 
 
-def parse_pieces(pieces: DataFrame) -> DataFrame:
-    """Parse pieces against the post schema: adds `post` (struct) and `reason` (null for a post)."""
-    post = F.from_json(F.col("line"), POST_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    parsed = pieces.withColumn("post", post)
+def _parse(line: Column) -> Column:
+    return F.from_json(line, POST_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+
+
+def _with_reason(parsed: DataFrame) -> DataFrame:
     reason = _classify(F.col("line"), F.col("post"))
     return parsed.withColumn("reason", reason).withColumn(
         "post", F.when(F.col("reason") == F.lit(NOT_JSON), F.lit(None)).otherwise(F.col("post"))
     )
 
 
+def parse_pieces(pieces: DataFrame) -> DataFrame:
+    """Parse pieces (line, received_at) against the post schema: adds `post` and `reason`.
+
+    `reason` is null for a post. The parse runs inside a generator, so filters on
+    its fields stay above it and each piece is parsed exactly once (a filter
+    pushed below a projection would otherwise repeat the parse per predicate).
+    """
+    one = F.inline(F.array(F.struct(F.col("line").alias("line"), _parse(F.col("line")).alias("post"))))
+    others = [c for c in pieces.columns if c != "line"]
+    return _with_reason(pieces.select(*others, one))
+
+
+def parsed_lines(post_lines: DataFrame) -> DataFrame:
+    """Split every value into non-blank pieces and parse each once: line, received_at, post, reason.
+
+    Splitting, parsing and classifying happen inside one generator, so later
+    filters on `post` or `reason` apply to its output and never repeat the work.
+    """
+
+    def cell(raw: Column) -> Column:
+        line = strip_carriage_return(raw)
+        return F.struct(line.alias("line"), _parse(line).alias("post"))
+
+    def classified(c: Column) -> Column:
+        reason = _classify(c.getField("line"), c.getField("post"))
+        post = F.when(reason == F.lit(NOT_JSON), F.lit(None)).otherwise(c.getField("post"))
+        return F.struct(c.getField("line").alias("line"), post.alias("post"), reason.alias("reason"))
+
+    cells = F.transform(F.transform(F.split(F.col("value"), "\n", -1), cell), classified)
+    parsed = post_lines.select(F.col("received_at"), F.inline(cells))
+    return parsed.where(~is_blank(F.col("line"))).select("line", "received_at", "post", "reason")
+
+
 def post_time_ms(post: Column) -> Column:
     return post.getField("timestamp_ms").try_cast("bigint")
 
 
 def parse_posts(post_lines: DataFrame) -> DataFrame:
     """Every non-blank piece with a post flag and the outer fields a reader checks first."""
-    parsed = parse_pieces(split_pieces(post_lines))
+    parsed = parsed_lines(post_lines)
     p = F.col("post")
     return parsed.select(
         "line",
@@ -104,7 +138,7 @@ def accepted_posts(parsed: DataFrame) -> DataFrame:
 
 
 def posts(post_lines: DataFrame) -> DataFrame:
-    return accepted_posts(parse_pieces(split_pieces(post_lines)))
+    return accepted_posts(parsed_lines(post_lines))
 
 
 def filter_language(posts_df: DataFrame, lang: str | None) -> DataFrame:

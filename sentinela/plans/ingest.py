@@ -45,7 +45,7 @@ def parse_posts(spark: SparkSession, base: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, base: str) -> DataFrame:
     """Pieces that yield no post, with the reason."""
-    return PO.quarantine(PO.parse_pieces(PO.split_pieces(read_post_lines(spark, base))))
+    return PO.quarantine(PO.parsed_lines(read_post_lines(spark, base)))
 
 
 def filter_language(spark: SparkSession, base: str) -> DataFrame:
@@ -111,7 +111,7 @@ def run_ingest(
     disk) instead of parsed twice; a lost executor recomputes its partitions from
     the source lines.
     """
-    parsed = PO.parse_pieces(PO.split_pieces(post_lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = PO.parsed_lines(post_lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         run = IngestRun(events=f"{location}/events", quarantine=f"{location}/quarantine")
         PO.quarantine(parsed).write.mode("errorifexists").parquet(run.quarantine)

@@ -24,12 +24,29 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session has cores.
+
+    A table stored as one large Parquet row group is read by a single task, and
+    every per-row step after it (JSON parsing, regular expressions) then runs on
+    one core. Such a scan is redistributed round-robin over the default
+    parallelism. Large tables already arrive in many splits and are left as they
+    are, so this never adds a shuffle where the data is big.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_events(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "incident_events")
+    """The stored event table; per-row work on it is spread over the cores."""
+    return spread(read_table(spark, base, "incident_events"))
 
 
 def read_post_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "post_lines")
+    """The relay lines; parsing them is spread over the cores."""
+    return spread(read_table(spark, base, "post_lines"))
 
 
 def read_categories(spark: SparkSession, base: str) -> DataFrame:
