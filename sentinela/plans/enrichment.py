@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from sentinela.operators import enrich as EN
 from sentinela.operators import keyed as K
-from sentinela.operators.categories import Dictionary, recategorize_all_events
+from sentinela.operators import categories as C
+from sentinela.operators.categories import Dictionary
 from sentinela.operators.geo import Gazetteer
 from sentinela.plans.places import _ENTITIES_CTE, _GAZETTEER_CTE, _KEYWORDS_CTE, _LEVEL_SQL, _OUTCOME_SQL
 from sentinela.functions.text import TOKEN_PATTERN
@@ -132,7 +133,7 @@ def recategorize_all_events(spark: SparkSession, base: str) -> DataFrame:
     """Write the table recategorised with the current dictionary; return old and new categories."""
     events = read_events(spark, base)
     dictionary = Dictionary(read_categories(spark, base))
-    compared = recategorize_all_events(events, dictionary)
+    compared = C.recategorize_all_events(events, dictionary)
     table = events.join(compared.select("source_type", "source_id", "new_category"), ["source_type", "source_id"])
     table.select(
         *[F.col("new_category").alias(c) if c == "category_name" else F.col(c) for c in EVENT_COLUMNS]

@@ -23,3 +23,9 @@ CASES = [
 def test_keyed_job_matches_sql(spark, job, sql, scale):
     base = data_dir(scale)
     assert_same_rows(job(spark, base).collect(), duck(base, sql))
+
+
+def test_recategorize_job_writes_and_matches_sql(spark, sf001):
+    from sentinela.plans import places
+
+    assert_same_rows(E.recategorize_all_events(spark, sf001).collect(), duck(sf001, places.RECATEGORIZE_ALL_EVENTS_SQL))
