@@ -79,16 +79,23 @@ def purge_versions(versions: DataFrame, pattern: str = "%acident%") -> DataFrame
     return versions.join(doomed, on=EVENT_KEY, how="left_anti")
 
 
-def changed_rows(merged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows of `merged` that are new ('insert') or differ null-safely from `stored` ('update')."""
-    prev = stored.select(*EVENT_KEY, F.struct(*[F.col(c) for c in EVENT_COLUMNS]).alias("_stored"))
-    joined = merged.join(prev, on=EVENT_KEY, how="left")
-    now = F.struct(*[F.col(c) for c in EVENT_COLUMNS])
-    change = F.when(F.col("_stored").isNull(), F.lit("insert")).when(
-        ~now.eqNullSafe(F.col("_stored")), F.lit("update")
+def merge_changes(stored: DataFrame, versions: DataFrame) -> DataFrame:
+    """Rows a merge of `versions` into `stored` inserts or changes, with `change`.
+
+    The winner and the stored row of each key come out of the same aggregation,
+    so the stored table is shuffled once. `stored` holds one row per key.
+    """
+    tagged = stored.select(*EVENT_COLUMNS, F.lit(True).alias("_stored")).unionByName(
+        versions.select(*EVENT_COLUMNS, F.lit(False).alias("_stored"))
     )
-    return (
-        joined.withColumn("change", change)
-        .where(F.col("change").isNotNull())
-        .select(*EVENT_COLUMNS, "change")
+    for k in EVENT_KEY:
+        tagged = tagged.where(F.col(k).isNotNull())
+    row = F.struct(*[F.col(c) for c in EVENT_COLUMNS])
+    per_key = tagged.groupBy(*EVENT_KEY).agg(
+        F.max(version_struct()).alias(_VERSION),
+        F.max(F.when(F.col("_stored"), row)).alias("_before"),
     )
+    now = F.struct(*[F.col(f"{_VERSION}.{c}").alias(c) for c in EVENT_COLUMNS])
+    change = F.when(F.col("_before").isNull(), F.lit("insert")).when(~now.eqNullSafe(F.col("_before")), F.lit("update"))
+    out = per_key.withColumn("change", change).where(F.col("change").isNotNull())
+    return out.select(*[F.col(f"{_VERSION}.{c}").alias(c) for c in EVENT_COLUMNS], "change")

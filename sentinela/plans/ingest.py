@@ -11,14 +11,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela.operators import keyed as K
 from sentinela.operators import lines as L
 from sentinela.operators import posts as PO
-from sentinela.schemas import EVENT_COLUMNS
+from sentinela.schemas import EVENT_COLUMNS, EVENT_READ_SCHEMA
 from sentinela.sources.tables import (
     language_setting,
     read_categories,
@@ -100,6 +99,27 @@ class IngestRun:
 
     events: str
     quarantine: str
+    versions: str
+
+
+def staged_pieces(post_lines: DataFrame, lang: str | None) -> DataFrame:
+    """Every piece as either a quarantine row or an event version, tagged by `kind`.
+
+    Pieces that are posts in another language are neither and are dropped.
+    """
+    parsed = PO.parsed_lines(post_lines)
+    versions = PO.posts_to_events(PO.unwrap_reposts(PO.filter_language(PO.accepted_posts(parsed), lang)))
+    bad = PO.quarantine(parsed)
+    as_version = versions.select(
+        *EVENT_COLUMNS,
+        F.lit(None).cast("string").alias("line"),
+        F.lit(None).cast("timestamp").alias("received_at"),
+        F.lit(None).cast("string").alias("reason"),
+        F.lit("version").alias("kind"),
+    )
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in EVENT_READ_SCHEMA.fields]
+    as_bad = bad.select(*nulls, "line", "received_at", "reason", F.lit("quarantine").alias("kind"))
+    return as_version.unionByName(as_bad)
 
 
 def run_ingest(
@@ -107,26 +127,21 @@ def run_ingest(
 ) -> IngestRun:
     """Parse once, quarantine bad pieces, merge posts into the event table, write both.
 
-    The parsed pieces feed two writes, so they are persisted (memory, spilling to
-    disk) instead of parsed twice; a lost executor recomputes its partitions from
-    the source lines.
+    One pass over the relay lines writes a staged table partitioned by kind: the
+    quarantine and the new event versions. The merge then reads the versions
+    back, so the lines are parsed once, nothing is cached, and a lost executor
+    costs at most a retry of its own tasks.
     """
-    parsed = PO.parsed_lines(post_lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        run = IngestRun(events=f"{location}/events", quarantine=f"{location}/quarantine")
-        PO.quarantine(parsed).write.mode("errorifexists").parquet(run.quarantine)
-        kept = PO.filter_language(PO.accepted_posts(parsed), lang)
-        versions = PO.posts_to_events(PO.unwrap_reposts(kept))
-        merge_versions(stored, versions).write.mode("errorifexists").parquet(run.events)
-    finally:
-        parsed.unpersist()
+    run = IngestRun(events=f"{location}/events", quarantine=f"{location}/staged/kind=quarantine",
+                    versions=f"{location}/staged/kind=version")
+    staged_pieces(post_lines, lang).write.mode("errorifexists").partitionBy("kind").parquet(f"{location}/staged")
+    versions = spark.read.schema(EVENT_READ_SCHEMA).parquet(run.versions)
+    merge_versions(stored, versions).write.mode("errorifexists").parquet(run.events)
     return run
 
 
 def ingest_posts(spark: SparkSession, base: str) -> DataFrame:
     """Batch-ingest the relay lines into a new snapshot of the event table and read it back."""
-    from sentinela.schemas import EVENT_READ_SCHEMA
-
     run = run_ingest(
         spark, read_post_lines(spark, base), _lang(spark, base), read_events(spark, base), new_location(spark, "ingest")
     )
@@ -135,9 +150,7 @@ def ingest_posts(spark: SparkSession, base: str) -> DataFrame:
 
 def changed_events(spark: SparkSession, base: str) -> DataFrame:
     """The rows one ingest of the relay lines would insert or update."""
-    stored = read_events(spark, base)
-    merged = merge_versions(stored, posts_to_events(spark, base))
-    return K.changed_rows(merged, stored)
+    return K.merge_changes(read_events(spark, base), posts_to_events(spark, base))
 
 
 def duplicate_line_counts(spark: SparkSession, base: str) -> DataFrame:
