@@ -20,10 +20,10 @@ PHRASE_TEMPLATE = r"(?:^|\s)(?:{preps})\s+(\p{{Lu}}[^\n]*)"
 # Without a preposition list: whitespace followed by a capitalised word is enough.
 PHRASE_ANY_LANGUAGE = r"\s(\p{Lu}[^\n]*)"
 
-# The relay application's own capture: its preposition list was written as a
-# character class, so any word ending in one of these letters (or '|') qualifies,
-# and a greedy prefix takes the last capitalised ASCII word on the first line that
-# matches. Kept for comparison with the corrected phrase.
+# The legacy capture, kept so older results can be compared with the corrected
+# phrase: its preposition list is a character class, so any word ending in one of
+# these letters (or '|') qualifies, and a greedy prefix takes the last capitalised
+# ASCII word on the first line that matches.
 PHRASE_COMPAT_TEMPLATE = r"(?dmU)^.*{cls}\s([A-Z][a-z]+.*)"
 PHRASE_COMPAT_CLASS = {"pt": "[aemno|]"}
 

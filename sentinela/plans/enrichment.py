@@ -6,14 +6,14 @@ from that snapshot, so reporting them costs a column scan, not a second
 evaluation. Readers of the event table declare the 19-column schema and never
 see the extra column.
 
-`enrich_until_drained` reproduces the resubmission loop of the original
-application: rounds of at most `round_size` pending rows, oldest first, each
-written back before the next starts, until no untried pending row remains. A
+`enrich_until_drained` works like a resubmission loop: rounds of at most
+`round_size` pending rows, oldest first, each written back before the next
+starts, until no untried pending row remains. A
 cursor over (timestamp_ms, source_id, source_type) marks what was tried, so a
 row left pending by a transient error is not taken again and no anti join over
 the tried keys is needed. Because each row's enrichment depends only on that
 row, the final table equals one `run_enrichment` pass, which is the job to use
-at scale; the round loop exists for parity and for bounded, incremental runs.
+at scale; the round loop serves bounded, incremental runs.
 """
 
 from __future__ import annotations

@@ -166,7 +166,7 @@ SELECT source_type, source_id, {_PHRASE_EXPR} AS phrase FROM incident_events
 
 
 def location_phrases_compat(spark: SparkSession, base: str) -> DataFrame:
-    """The relay application's own place-phrase capture, for comparison."""
+    """The legacy place-phrase capture, kept to compare older results with the corrected phrase."""
     return geo.with_place_query(read_events(spark, base), compat=True).select(*EVENT_KEY, "phrase")
 
 
