@@ -351,3 +351,25 @@ def heavy_senders(events: DataFrame, share: float = 0.01) -> DataFrame:
     total = events.count()
     counts = events.groupBy("sender_name").agg(_count().alias("cnt"))
     return counts.where(F.col("cnt") >= F.lit(share * total))
+
+
+def pending_backlog_by_day(events: DataFrame, tz: str = tc.UTC) -> DataFrame:
+    """(event_date, pending, pending_categorised): the enrichment queue by the events' day."""
+    pending = events.where(F.col("location_level").isNull())
+    return pending.groupBy(tc.event_date(F.col("timestamp_ms"), tz).alias("event_date")).agg(
+        _count().alias("pending"), F.count("category_name").alias("pending_categorised")
+    )
+
+
+def category_share_by_state(events: DataFrame, country: str = BRAZIL) -> DataFrame:
+    """(rep_state, category_name, total, share): each category's share of a state's categorised events.
+
+    The per-state total comes from a window over the already aggregated counts,
+    so only one row per (state, category) reaches it.
+    """
+    rows = national(events, country).where(F.col("state").isNotNull() & F.col("category_name").isNotNull())
+    counts = rows.groupBy(clean_state(F.col("state")).alias("rep_state"), "category_name").agg(
+        _count().alias("total")
+    )
+    state_total = F.sum("total").over(Window.partitionBy("rep_state"))
+    return counts.withColumn("share", F.col("total").cast("double") / state_total)

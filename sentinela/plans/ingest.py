@@ -183,6 +183,11 @@ def ingest_throughput(spark: SparkSession, base: str) -> DataFrame:
     return L.ingest_throughput(read_post_lines(spark, base), _lang(spark, base))
 
 
+def quarantine_reasons_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Pieces without a post per UTC arrival day and reason, to watch the relay's health."""
+    return L.quarantine_reasons_daily(read_post_lines(spark, base))
+
+
 # The SQL below states the same results for DuckDB over views named after the tables.
 
 _PIECES_CTE = r"""
@@ -369,3 +374,16 @@ SELECT time_bucket(INTERVAL 10 SECOND, received_at, TIMESTAMPTZ '1970-01-01 00:0
        count(*) AS received, count(*) FILTER (WHERE accepted) AS accepted
 FROM flag GROUP BY window_start
 """
+
+QUARANTINE_REASONS_DAILY_SQL = f"""
+WITH {_PIECES_CTE},
+bad AS (
+  SELECT received_at, 'not_json' AS reason FROM cls WHERE NOT is_obj
+  UNION ALL
+  SELECT received_at, CASE WHEN id IS NULL THEN 'not_post' ELSE 'bad_time' END
+  FROM objs
+  WHERE id IS NULL OR NOT regexp_full_match(coalesce(ts_text, ''), '[0-9]+') OR TRY_CAST(ts_text AS BIGINT) IS NULL
+)
+SELECT strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS arrival_date, reason, count(*) AS pieces
+FROM bad GROUP BY ALL
+"""

@@ -82,7 +82,7 @@ ORDER BY event_date, category_name
 
 
 def daily_category_counts_no_accidents(spark: SparkSession, base: str) -> DataFrame:
-    """The analysis notebook's daily trend, accidents excluded."""
+    """The daily trend used for analysis, accidents excluded."""
     return R.daily_category_counts(read_events(spark, base), exclude=R.ACCIDENTS)
 
 
@@ -407,6 +407,33 @@ def approx_top_senders(spark: SparkSession, base: str) -> DataFrame:
     return R.heavy_senders(read_events(spark, base), 0.01)
 
 
+def pending_backlog_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """The enrichment queue per day of the events waiting in it."""
+    return R.pending_backlog_by_day(read_events(spark, base))
+
+
+PENDING_BACKLOG_BY_DAY_SQL = f"""
+SELECT {_DAY} AS event_date, count(*) AS pending, count(category_name) AS pending_categorised
+FROM incident_events WHERE location_level IS NULL GROUP BY event_date
+"""
+
+
+def category_share_by_state(spark: SparkSession, base: str) -> DataFrame:
+    """Each category's share of a Brazilian state's categorised events."""
+    return R.category_share_by_state(read_events(spark, base))
+
+
+CATEGORY_SHARE_BY_STATE_SQL = """
+WITH c AS (
+  SELECT replace(state, 'State of ', '') AS rep_state, category_name, count(*) AS total
+  FROM incident_events
+  WHERE country = 'Brazil' AND state IS NOT NULL AND category_name IS NOT NULL
+  GROUP BY rep_state, category_name
+)
+SELECT rep_state, category_name, total, total::DOUBLE / sum(total) OVER (PARTITION BY rep_state) AS share FROM c
+"""
+
+
 def dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
     """One refresh of the dashboard: reread the table and recompute its five reports.
 

@@ -22,9 +22,9 @@ CASES = [
     (P.repost_counts, P.REPOST_COUNTS_SQL),
     (P.viral_originals, P.VIRAL_ORIGINALS_SQL),
     (P.ingest_throughput, P.INGEST_THROUGHPUT_SQL),
+    (P.quarantine_reasons_daily, P.QUARANTINE_REASONS_DAILY_SQL),
 ]
 
-
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_ingest_job_matches_sql(spark, job, sql, scale):

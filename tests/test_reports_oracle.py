@@ -35,9 +35,10 @@ CASES = [
     (P.map_point_density, P.MAP_POINT_DENSITY_SQL, False),
     (P.events_by_country, P.EVENTS_BY_COUNTRY_SQL, False),
     (P.state_spelling_variants, P.STATE_SPELLING_VARIANTS_SQL, False),
+    (P.pending_backlog_by_day, P.PENDING_BACKLOG_BY_DAY_SQL, False),
+    (P.category_share_by_state, P.CATEGORY_SHARE_BY_STATE_SQL, False),
 ]
 
-
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_report_matches_sql(spark, job, sql, ordered, scale):
