@@ -2,8 +2,10 @@
 
 All writes go under the cluster's shared checkpoint folder, read from the
 session (`spark.checkpoint.dir`, or the SparkContext's checkpoint directory).
-Only when neither is set, as in a local test session, a private temporary
-folder is created and registered as the checkpoint directory.
+Only a local session may run without one: it then gets a private temporary
+folder, registered as its checkpoint directory. A cluster session without a
+shared folder is an error, since a machine-local folder would not survive the
+loss of an executor or be visible to the others.
 
 Each run writes to a fresh, uniquely named folder, so a retried or concurrent
 run never overwrites a snapshot another reader may be using.
