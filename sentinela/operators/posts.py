@@ -207,33 +207,61 @@ def event_versions(post_lines: DataFrame, lang: str | None, source_type: str = S
     return posts_to_events(unwrap_reposts(filter_language(posts(post_lines), lang)), source_type)
 
 
-def tracked_terms(categories: DataFrame, max_terms: int = 100_000) -> list[list[str]]:
-    """The relay's tracked terms: every keyword, trimmed and lower-cased, as a word list."""
-    terms = (
+def _term_rows(categories: DataFrame) -> DataFrame:
+    """Distinct tracked terms: every keyword, trimmed and lower-cased, empties dropped."""
+    return (
         categories.select(F.explode(F.split(F.col("keywords"), ",")).alias("k"))
         .select(F.lower(trim_space(F.col("k"))).alias("term"))
         .where(F.col("term") != F.lit(""))
         .distinct()
-        .limit(max_terms + 1)
-        .collect()
     )
+
+
+def tracked_terms(categories: DataFrame, max_terms: int = 100_000) -> list[tuple[str, ...]] | None:
+    """The relay's tracked terms as word lists, or None when there are more than `max_terms`."""
+    terms = _term_rows(categories).limit(max_terms + 1).collect()
     if len(terms) > max_terms:
-        raise ValueError(f"more than {max_terms} tracked terms; the relay filter takes a bounded list")
+        return None
     return sorted({tuple(r.term.split()) for r in terms if r.term.split()})
 
 
-def track_keywords(posts_df: DataFrame, terms: list[list[str]] | list[tuple[str, ...]]) -> DataFrame:
+def _post_tokens(post: Column) -> Column:
+    empty = F.array().cast("array<string>")
+    return F.array_union(
+        F.coalesce(lower_tokens(post.getField("text")), empty),
+        F.coalesce(lower_tokens(post.getField("retweeted_status").getField("text")), empty),
+    )
+
+
+def track_keywords(posts_df: DataFrame, categories: DataFrame, max_inline_terms: int = 100_000) -> DataFrame:
     """Posts mentioning a tracked term: every word of the term is a token of the text
-    or of the reposted text, ignoring case."""
-    p = F.col("post")
-    toks = F.array_union(
-        F.coalesce(lower_tokens(p.getField("text")), F.array().cast("array<string>")),
-        F.coalesce(
-            lower_tokens(p.getField("retweeted_status").getField("text")), F.array().cast("array<string>")
-        ),
+    or of the reposted text, ignoring case.
+
+    A bounded term list is shipped inside the plan and checked per row. A larger
+    one is matched exactly by joining each post's distinct tokens to the terms'
+    words and keeping the posts that hold every word of some term.
+    """
+    terms = tracked_terms(categories, max_inline_terms)
+    toks = _post_tokens(F.col("post"))
+    if terms is not None:
+        if not terms:
+            return posts_df.where(F.lit(False))
+        term_array = F.array(*[F.array(*[F.lit(w) for w in term]) for term in terms])
+        hit = F.exists(term_array, lambda term: F.forall(term, lambda w: F.array_contains(toks, w)))
+        return posts_df.where(hit)
+    numbered = posts_df.withColumn("_piece", F.monotonically_increasing_id())
+    words = (
+        _term_rows(categories)
+        .select("term", F.array_distinct(F.split(F.col("term"), r"\s+")).alias("_words"))
+        .select("term", F.size("_words").alias("_n"), F.explode("_words").alias("_word"))
     )
-    if not terms:
-        return posts_df.where(F.lit(False))
-    term_array = F.array(*[F.array(*[F.lit(w) for w in term]) for term in terms])
-    hit = F.exists(term_array, lambda term: F.forall(term, lambda w: F.array_contains(toks, w)))
-    return posts_df.where(hit)
+    post_words = numbered.select("_piece", F.explode(toks).alias("_word"))
+    complete = (
+        post_words.join(words, on="_word")
+        .groupBy("_piece", "term", "_n")
+        .agg(F.count(F.lit(1)).alias("_hits"))
+        .where(F.col("_hits") == F.col("_n"))
+        .select("_piece")
+        .distinct()
+    )
+    return numbered.join(complete, on="_piece", how="left_semi").drop("_piece")

@@ -82,8 +82,7 @@ def latest_event_versions(spark: SparkSession, base: str) -> DataFrame:
 
 def track_keywords(spark: SparkSession, base: str) -> DataFrame:
     """Posts that mention a tracked dictionary term, any language."""
-    terms = PO.tracked_terms(read_categories(spark, base))
-    kept = PO.track_keywords(PO.posts(read_post_lines(spark, base)), terms)
+    kept = PO.track_keywords(PO.posts(read_post_lines(spark, base)), read_categories(spark, base))
     p = F.col("post")
     return kept.select(p.getField("id").alias("id"), PO.post_time_ms(p).alias("timestamp_ms"))
 

@@ -143,3 +143,13 @@ def test_validate_gazetteer(spark, scale):
         if status == "OK" and not obj.get("results"):
             expected.add((key, "ok_without_results"))
     assert_same_rows(places.validate_gazetteer(spark, base).collect(), sorted(expected))
+
+
+def test_track_keywords_join_path_equals_inline_path(spark, sf001):
+    from sentinela.operators import posts as PO
+
+    lines = read_post_lines(spark, sf001)
+    cats = read_categories(spark, sf001)
+    inline = PO.track_keywords(PO.posts(lines), cats).select("post.id").collect()
+    joined = PO.track_keywords(PO.posts(lines), cats, max_inline_terms=1).select("post.id").collect()
+    assert sorted(inline) == sorted(joined) and inline
