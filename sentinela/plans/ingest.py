@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sentinela.operators import keyed as K
 from sentinela.operators import lines as L
 from sentinela.operators import posts as PO
+from sentinela.functions.text import TOKEN_PATTERN
 from sentinela.schemas import EVENT_COLUMNS, EVENT_READ_SCHEMA
 from sentinela.sources.tables import (
     language_setting,
@@ -386,3 +387,49 @@ bad AS (
 SELECT strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS arrival_date, reason, count(*) AS pieces
 FROM bad GROUP BY ALL
 """
+
+PARSE_POSTS_SQL = f"""
+WITH {_PIECES_CTE},
+fields AS (
+  SELECT line,
+         try(CASE WHEN json_type(line, '$.lang') = 'VARCHAR' THEN json_extract_string(line, '$.lang') END) AS lang,
+         try(CASE WHEN json_type(line, '$.text') = 'VARCHAR' THEN json_extract_string(line, '$.text') END) AS text,
+         try(CASE WHEN json_type(line, '$.user.id') IN ('BIGINT', 'UBIGINT')
+                  THEN TRY_CAST(json_extract(line, '$.user.id') AS BIGINT) END) AS user_id,
+         try(CASE WHEN json_type(line, '$.retweeted_status.id') IN ('BIGINT', 'UBIGINT')
+                  THEN TRY_CAST(json_extract(line, '$.retweeted_status.id') AS BIGINT) END) AS retweeted_id
+  FROM cls WHERE is_obj
+)
+SELECT c.line, c.received_at,
+       coalesce(o.id IS NOT NULL AND regexp_full_match(coalesce(o.ts_text, ''), '[0-9]+')
+                AND TRY_CAST(o.ts_text AS BIGINT) IS NOT NULL, false) AS is_post,
+       o.id,
+       CASE WHEN regexp_full_match(coalesce(o.ts_text, ''), '[0-9]+') THEN TRY_CAST(o.ts_text AS BIGINT) END
+         AS timestamp_ms,
+       f.lang, f.text, f.user_id, f.retweeted_id
+FROM cls c
+LEFT JOIN (SELECT DISTINCT line, id, ts_text FROM objs) o ON o.line = c.line
+LEFT JOIN (SELECT DISTINCT * FROM fields) f ON f.line = c.line
+"""
+
+TRACK_KEYWORDS_SQL = f"""
+WITH {_PIECES_CTE},
+terms AS (
+  SELECT DISTINCT string_split_regex(t, '\\s+') AS words
+  FROM (
+    SELECT lower(regexp_replace(k, '^\\s+|\\s+$', '', 'g')) AS t
+    FROM event_categories, unnest(string_split(keywords, ',')) AS u(k)
+  ) WHERE t <> ''
+),
+toks AS (
+  SELECT id, timestamp_ms,
+         list_transform(
+           list_concat(coalesce(regexp_extract_all(text, '{TOKEN_PATTERN}'), []),
+                       coalesce(regexp_extract_all(CASE WHEN is_repost
+                                  THEN json_extract_string(j, '$.retweeted_status.text') END, '{TOKEN_PATTERN}'), [])),
+           lambda x: lower(x)) AS tokens
+  FROM posts
+)
+SELECT id, timestamp_ms FROM toks
+WHERE EXISTS (SELECT 1 FROM terms WHERE list_has_all(toks.tokens, terms.words))
+"""

@@ -151,6 +151,51 @@ def dictionary_lint(spark: SparkSession, base: str) -> DataFrame:
     return C.dictionary_lint(read_categories(spark, base))
 
 
+_TRIM = "regexp_replace({0}, '^\\s+|\\s+$', '', 'g')"
+
+DICTIONARY_LINT_SQL = f"""
+WITH parts AS (
+  SELECT c.category_name, c.keywords, u.k AS keyword, {_TRIM.format("u.k")} AS trimmed
+  FROM event_categories c, unnest(string_split(c.keywords, ',')) AS u(k)
+),
+filled AS (SELECT * FROM parts WHERE trimmed <> ''),
+owners AS (SELECT trimmed, count(DISTINCT category_name) AS n FROM filled GROUP BY trimmed),
+spellings AS (SELECT lower(trimmed) AS folded, count(DISTINCT trimmed) AS n FROM filled GROUP BY 1),
+problems AS (
+  SELECT category_name, CAST(NULL AS VARCHAR) AS keyword, 'no_keywords' AS problem FROM event_categories
+  WHERE category_name NOT IN (SELECT category_name FROM filled)
+  UNION ALL SELECT category_name, keyword, 'empty' FROM parts WHERE trimmed = ''
+  UNION ALL SELECT category_name, keyword, 'padded' FROM filled WHERE keyword <> trimmed
+  UNION ALL SELECT category_name, keyword, 'multi_word' FROM filled WHERE regexp_matches(trimmed, '\\s')
+  UNION ALL SELECT f.category_name, f.keyword, 'shared' FROM filled f JOIN owners o USING (trimmed) WHERE o.n > 1
+  UNION ALL SELECT f.category_name, f.keyword, 'case_variant' FROM filled f
+    JOIN spellings s ON s.folded = lower(f.trimmed) WHERE s.n > 1
+)
+SELECT DISTINCT category_name, keyword, problem FROM problems
+"""
+
+VALIDATE_GAZETTEER_SQL = f"""
+WITH per_key AS (SELECT query_key, count(*) AS n, max(response) AS response FROM gazetteer GROUP BY query_key),
+parsed AS (
+  SELECT *, coalesce(try(json_valid(response) AND json_type(response) = 'OBJECT'), false) AS ok FROM per_key
+),
+fields AS (
+  SELECT *, CASE WHEN ok THEN json_extract_string(response, '$.status') END AS status,
+         CASE WHEN ok THEN json_array_length(json_extract(response, '$.results')) END AS results
+  FROM parsed
+),
+problems AS (
+  SELECT query_key, 'duplicate' AS problem FROM fields WHERE n > 1
+  UNION ALL SELECT query_key, 'untidy_key' FROM fields
+    WHERE query_key <> regexp_replace(lower({_TRIM.format("query_key")}), '\\s+', ' ', 'g')
+  UNION ALL SELECT query_key, 'bad_json' FROM fields WHERE NOT ok
+  UNION ALL SELECT query_key, 'error_status' FROM fields WHERE status IS NULL OR status NOT IN ('OK', 'ZERO_RESULTS')
+  UNION ALL SELECT query_key, 'ok_without_results' FROM fields WHERE status = 'OK' AND coalesce(results, 0) = 0
+)
+SELECT DISTINCT query_key, problem FROM problems
+"""
+
+
 def location_phrases(spark: SparkSession, base: str) -> DataFrame:
     """The place phrase of every event text."""
     return geo.with_place_query(read_events(spark, base)).select(*EVENT_KEY, "phrase")

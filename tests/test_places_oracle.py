@@ -27,9 +27,10 @@ CASES = [
     (P.retry_backlog, P.RETRY_BACKLOG_SQL),
     (P.pending_events, P.PENDING_EVENTS_SQL),
     (P.validate_event_snapshot, P.VALIDATE_EVENT_SNAPSHOT_SQL),
+    (P.dictionary_lint, P.DICTIONARY_LINT_SQL),
+    (P.validate_gazetteer, P.VALIDATE_GAZETTEER_SQL),
 ]
 
-
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_place_job_matches_sql(spark, job, sql, scale):
