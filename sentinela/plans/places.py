@@ -215,6 +215,15 @@ def location_phrases_compat(spark: SparkSession, base: str) -> DataFrame:
     return geo.with_place_query(read_events(spark, base), compat=True).select(*EVENT_KEY, "phrase")
 
 
+LOCATION_PHRASES_COMPAT_SQL = r"""
+SELECT source_type, source_id,
+  CASE WHEN lang = 'pt'
+    THEN nullif(regexp_extract(event_desc, '(?m)^.*[aemno|]\s([A-Z][a-z]+.*)', 1), '')
+    ELSE nullif(regexp_extract(event_desc, '(?m)^.*\s([A-Z][a-z]+.*)', 1), '') END AS phrase
+FROM incident_events
+"""
+
+
 def place_entities(spark: SparkSession, base: str) -> DataFrame:
     """Capitalised runs of the place phrase and the query built from them."""
     return geo.with_place_query(read_events(spark, base)).select(*EVENT_KEY, "entities", "place_query")

@@ -434,6 +434,12 @@ SELECT rep_state, category_name, total, total::DOUBLE / sum(total) OVER (PARTITI
 """
 
 
+APPROX_TOP_SENDERS_SQL = """
+SELECT sender_name, count(*) AS cnt FROM incident_events GROUP BY sender_name
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM incident_events)
+"""
+
+
 def dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
     """One refresh of the dashboard: reread the table and recompute its five reports.
 
