@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from sentinela.operators import keyed as K
 from sentinela.schemas import EVENT_READ_SCHEMA, SETTINGS_SCHEMA
 from sentinela.sources.tables import read_events, read_settings
