@@ -373,3 +373,20 @@ def category_share_by_state(events: DataFrame, country: str = BRAZIL) -> DataFra
     )
     state_total = F.sum("total").over(Window.partitionBy("rep_state"))
     return counts.withColumn("share", F.col("total").cast("double") / state_total)
+
+
+def category_reach(events: DataFrame) -> DataFrame:
+    """(category_name, events, senders, reach): events, distinct accounts and summed followers per category.
+
+    Distinct accounts are counted after a first grouping by (category, account),
+    so an account posting a large share of a category spreads no work onto one task.
+    """
+    rows = events.where(F.col("category_name").isNotNull())
+    per_account = rows.groupBy("category_name", "sender_id").agg(
+        _count().alias("_n"), F.sum("sender_influence").alias("_reach")
+    )
+    return per_account.groupBy("category_name").agg(
+        F.sum("_n").cast("bigint").alias("events"),
+        F.count("sender_id").alias("senders"),
+        F.sum("_reach").cast("bigint").alias("reach"),
+    )

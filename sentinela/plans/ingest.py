@@ -188,6 +188,11 @@ def quarantine_reasons_daily(spark: SparkSession, base: str) -> DataFrame:
     return L.quarantine_reasons_daily(read_post_lines(spark, base))
 
 
+def lateness_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Posts by 10-minute bucket of arrival delay, to size stream watermarks."""
+    return L.lateness_histogram(read_post_lines(spark, base))
+
+
 # The SQL below states the same results for DuckDB over views named after the tables.
 
 _PIECES_CTE = r"""
@@ -433,3 +438,11 @@ toks AS (
 SELECT id, timestamp_ms FROM toks
 WHERE EXISTS (SELECT 1 FROM terms WHERE list_has_all(toks.tokens, terms.words))
 """
+
+LATENESS_HISTOGRAM_SQL = f"""
+WITH {_PIECES_CTE},
+d AS (SELECT epoch_ms(received_at) - timestamp_ms AS delay_ms FROM posts)
+SELECT CAST(floor(delay_ms / 600000) * 10 AS BIGINT) AS delay_bucket_min, count(*) AS posts,
+       max(delay_ms) AS max_delay_ms
+FROM d GROUP BY 1
+"""

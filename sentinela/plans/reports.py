@@ -440,6 +440,18 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM incident_events)
 """
 
 
+def category_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Events, distinct reporting accounts and summed followers per category."""
+    return R.category_reach(read_events(spark, base))
+
+
+CATEGORY_REACH_SQL = """
+SELECT category_name, count(*) AS events, count(DISTINCT sender_id) AS senders,
+       CAST(sum(sender_influence) AS BIGINT) AS reach
+FROM incident_events WHERE category_name IS NOT NULL GROUP BY category_name
+"""
+
+
 def dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
     """One refresh of the dashboard: reread the table and recompute its five reports.
 

@@ -25,7 +25,10 @@ CASES = [
     (P.quarantine_reasons_daily, P.QUARANTINE_REASONS_DAILY_SQL),
     (P.parse_posts, P.PARSE_POSTS_SQL),
     (P.track_keywords, P.TRACK_KEYWORDS_SQL),
+    (P.lateness_histogram, P.LATENESS_HISTOGRAM_SQL),
 ]
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_ingest_job_matches_sql(spark, job, sql, scale):

@@ -31,6 +31,8 @@ CASES = [
     (P.validate_gazetteer, P.VALIDATE_GAZETTEER_SQL),
     (P.location_phrases_compat, P.LOCATION_PHRASES_COMPAT_SQL),
 ]
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_place_job_matches_sql(spark, job, sql, scale):

@@ -38,7 +38,10 @@ CASES = [
     (P.pending_backlog_by_day, P.PENDING_BACKLOG_BY_DAY_SQL, False),
     (P.category_share_by_state, P.CATEGORY_SHARE_BY_STATE_SQL, False),
     (P.approx_top_senders, P.APPROX_TOP_SENDERS_SQL, False),
+    (P.category_reach, P.CATEGORY_REACH_SQL, False),
 ]
+
+
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_report_matches_sql(spark, job, sql, ordered, scale):
