@@ -148,7 +148,7 @@ def filter_language(posts_df: DataFrame, lang: str | None) -> DataFrame:
     return posts_df.where(F.col("post").getField("lang") == F.lit(lang))
 
 
-def _original(post: Column) -> Column:
+def original_post(post: Column) -> Column:
     """The post a piece is about: the embedded original for a repost, else itself.
 
     The whole struct is chosen at once, so the author, text and counts of two
@@ -172,15 +172,15 @@ def unwrap_reposts(posts_df: DataFrame) -> DataFrame:
     return posts_df.select(
         p.getField("id").alias("outer_id"),
         p.getField("retweeted_status").isNotNull().alias("is_repost"),
-        _original(p).alias("original"),
+        original_post(p).alias("original"),
         post_time_ms(p).alias("timestamp_ms"),
         p.alias("post"),
         "received_at",
     )
 
 
-def posts_to_events(unwrapped: DataFrame, source_type: str = SOURCE_TYPE) -> DataFrame:
-    """One event version per unwrapped post, in the event table's column order."""
+def posts_to_events(unwrapped: DataFrame, source_type: str = SOURCE_TYPE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One event version per unwrapped post, in the event table's column order (plus `keep`)."""
     o = F.col("original")
     u = o.getField("user")
     filled = {
@@ -199,7 +199,7 @@ def posts_to_events(unwrapped: DataFrame, source_type: str = SOURCE_TYPE) -> Dat
         (filled[f.name] if f.name in filled else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in EVENT_SCHEMA.fields
     ]
-    return unwrapped.select(*cols)
+    return unwrapped.select(*cols, *keep)
 
 
 def event_versions(post_lines: DataFrame, lang: str | None, source_type: str = SOURCE_TYPE) -> DataFrame:

@@ -10,7 +10,18 @@ from sentinela.schemas import EVENT_KEY
 
 
 def validate_event_snapshot(events: DataFrame, categories: DataFrame) -> DataFrame:
-    """(source_type, source_id, problem) for every stored value that breaks the table's rules."""
+    """(source_type, source_id, problem) for every stored value that breaks the table's rules.
+
+    One pass over the events: the category check joins the (small) list of
+    dictionary names, and each row's problems are exploded from one array.
+    """
+    known = (
+        categories.where(F.col("category_name").isNotNull())
+        .select("category_name")
+        .distinct()
+        .withColumn("_known", F.lit(True))
+    )
+    checked = events.join(known, on="category_name", how="left")
     lat, lng, level = F.col("latitude"), F.col("longitude"), F.col("location_level")
     checks = {
         "level_out_of_range": level.isNotNull() & ~level.between(-1, 4),
@@ -19,18 +30,12 @@ def validate_event_snapshot(events: DataFrame, categories: DataFrame) -> DataFra
         "located_without_coordinates": level.between(0, 4) & (lat.isNull() | lng.isNull()),
         "missing_time": F.col("timestamp_ms").isNull(),
         "missing_text": F.col("event_desc").isNull(),
+        "unknown_category": F.col("category_name").isNotNull() & F.col("_known").isNull(),
     }
     problems = F.array_compact(
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks.items()])
     )
-    row_problems = events.select(*EVENT_KEY, F.explode(problems).alias("problem"))
-    known = categories.select("category_name").where(F.col("category_name").isNotNull()).distinct()
-    unknown = (
-        events.where(F.col("category_name").isNotNull())
-        .join(known, on="category_name", how="left_anti")
-        .select(*EVENT_KEY, F.lit("unknown_category").alias("problem"))
-    )
-    return row_problems.unionByName(unknown).distinct()
+    return checked.select(*EVENT_KEY, F.explode(problems).alias("problem")).distinct()
 
 
 def tidy_key(key: F.Column) -> F.Column:

@@ -105,21 +105,25 @@ class IngestRun:
 def staged_pieces(post_lines: DataFrame, lang: str | None) -> DataFrame:
     """Every piece as either a quarantine row or an event version, tagged by `kind`.
 
-    Pieces that are posts in another language are neither and are dropped.
+    One projection over the parsed pieces produces both kinds, so the lines are
+    parsed once. Pieces that are posts in another language are neither and are
+    dropped.
     """
     parsed = PO.parsed_lines(post_lines)
-    versions = PO.posts_to_events(PO.unwrap_reposts(PO.filter_language(PO.accepted_posts(parsed), lang)))
-    bad = PO.quarantine(parsed)
-    as_version = versions.select(
-        *EVENT_COLUMNS,
-        F.lit(None).cast("string").alias("line"),
-        F.lit(None).cast("timestamp").alias("received_at"),
-        F.lit(None).cast("string").alias("reason"),
-        F.lit("version").alias("kind"),
+    p = F.col("post")
+    accepted = F.col("reason").isNull() & (p.getField("lang") == F.lit(lang))
+    kind = F.when(F.col("reason").isNotNull(), F.lit("quarantine")).when(accepted, F.lit("version"))
+    staged = parsed.withColumn("kind", kind).where(F.col("kind").isNotNull())
+    unwrapped = staged.select(
+        PO.original_post(p).alias("original"), PO.post_time_ms(p).alias("timestamp_ms"), "line", "received_at", "reason", "kind"
+    )
+    rows = PO.posts_to_events(unwrapped, keep=("line", "received_at", "reason", "kind"))
+    is_version = F.col("kind") == F.lit("version")
+    return rows.select(
+        *[F.when(is_version, F.col(c)).alias(c) for c in EVENT_COLUMNS],
+        *[F.when(~is_version, F.col(c)).alias(c) for c in ("line", "received_at", "reason")],
+        "kind",
     )
-    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in EVENT_READ_SCHEMA.fields]
-    as_bad = bad.select(*nulls, "line", "received_at", "reason", F.lit("quarantine").alias("kind"))
-    return as_version.unionByName(as_bad)
 
 
 def run_ingest(
