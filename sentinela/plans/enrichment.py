@@ -56,7 +56,7 @@ def read_outcomes(spark: SparkSession, location: str) -> DataFrame:
 def enrich_pending_events(spark: SparkSession, base: str) -> DataFrame:
     """Enrich the stored table's pending rows, write the new snapshot and read it back."""
     location = run_enrichment(
-        read_events(spark, base),
+        read_events(spark, base, text_work=True),
         read_categories(spark, base),
         read_gazetteer(spark, base),
         new_location(spark, "enrich"),
@@ -121,7 +121,7 @@ def enrich_until_drained(spark: SparkSession, base: str, round_size: int = 100)
     """Rounds of 100 pending rows, oldest first, until none untried remains."""
     return enrich_in_rounds(
         spark,
-        read_events(spark, base),
+        read_events(spark, base, text_work=True),
         read_categories(spark, base),
         read_gazetteer(spark, base),
         new_location(spark, "enrich-rounds"),
@@ -131,7 +131,7 @@ def enrich_until_drained(spark: SparkSession, base: str, round_size: int = 100)
 
 def recategorize_all_events(spark: SparkSession, base: str) -> DataFrame:
     """Write the table recategorised with the current dictionary; return old and new categories."""
-    events = read_events(spark, base)
+    events = read_events(spark, base, text_work=True)
     dictionary = Dictionary(read_categories(spark, base))
     compared = C.recategorize_all_events(events, dictionary)
     table = events.join(compared.select("source_type", "source_id", "new_category"), ["source_type", "source_id"])

@@ -56,7 +56,7 @@ FROM event_categories WHERE keywords IS NOT NULL
 
 def tokenize_events(spark: SparkSession, base: str) -> DataFrame:
     """Word tokens of every event text."""
-    return read_events(spark, base).select(*EVENT_KEY, tokens(F.col("event_desc")).alias("tokens"))
+    return read_events(spark, base, text_work=True).select(*EVENT_KEY, tokens(F.col("event_desc")).alias("tokens"))
 
 
 TOKENIZE_EVENTS_SQL = f"""
@@ -67,7 +67,7 @@ FROM incident_events
 
 def categorize_events(spark: SparkSession, base: str) -> DataFrame:
     """Each event's category after matching its words against the dictionary."""
-    out = C.categorize_events(read_events(spark, base), read_categories(spark, base))
+    out = C.categorize_events(read_events(spark, base, text_work=True), read_categories(spark, base))
     return out.select(*EVENT_KEY, "category_name")
 
 
@@ -90,7 +90,7 @@ FROM ev e LEFT JOIN best b ON b.source_type = e.source_type AND b.source_id = e.
 
 def recategorize_all_events(spark: SparkSession, base: str) -> DataFrame:
     """Old and new category of every event under the current dictionary."""
-    return C.recategorize_all_events(read_events(spark, base), read_categories(spark, base))
+    return C.recategorize_all_events(read_events(spark, base, text_work=True), read_categories(spark, base))
 
 
 RECATEGORIZE_ALL_EVENTS_SQL = f"""
@@ -113,7 +113,7 @@ FROM ev e LEFT JOIN best b ON b.source_type = e.source_type AND b.source_id = e.
 
 def keyword_conflicts(spark: SparkSession, base: str) -> DataFrame:
     """Events whose words match two or more categories, with the category that wins."""
-    return C.keyword_conflicts(read_events(spark, base), read_categories(spark, base))
+    return C.keyword_conflicts(read_events(spark, base, text_work=True), read_categories(spark, base))
 
 
 KEYWORD_CONFLICTS_SQL = f"""
@@ -134,7 +134,7 @@ FROM hits WHERE len(categories) >= 2
 
 def keyword_hit_counts(spark: SparkSession, base: str) -> DataFrame:
     """How many events each dictionary keyword matches."""
-    return C.keyword_hit_counts(read_events(spark, base), read_categories(spark, base))
+    return C.keyword_hit_counts(read_events(spark, base, text_work=True), read_categories(spark, base))
 
 
 KEYWORD_HIT_COUNTS_SQL = f"""
@@ -198,7 +198,7 @@ SELECT DISTINCT query_key, problem FROM problems
 
 def location_phrases(spark: SparkSession, base: str) -> DataFrame:
     """The place phrase of every event text."""
-    return geo.with_place_query(read_events(spark, base)).select(*EVENT_KEY, "phrase")
+    return geo.with_place_query(read_events(spark, base, text_work=True)).select(*EVENT_KEY, "phrase")
 
 
 _PHRASE_EXPR = f"""CASE WHEN lang = 'pt'
@@ -212,7 +212,7 @@ SELECT source_type, source_id, {_PHRASE_EXPR} AS phrase FROM incident_events
 
 def location_phrases_compat(spark: SparkSession, base: str) -> DataFrame:
     """The legacy place-phrase capture, kept to compare older results with the corrected phrase."""
-    return geo.with_place_query(read_events(spark, base), compat=True).select(*EVENT_KEY, "phrase")
+    return geo.with_place_query(read_events(spark, base, text_work=True), compat=True).select(*EVENT_KEY, "phrase")
 
 
 LOCATION_PHRASES_COMPAT_SQL = r"""
@@ -226,7 +226,7 @@ FROM incident_events
 
 def place_entities(spark: SparkSession, base: str) -> DataFrame:
     """Capitalised runs of the place phrase and the query built from them."""
-    return geo.with_place_query(read_events(spark, base)).select(*EVENT_KEY, "entities", "place_query")
+    return geo.with_place_query(read_events(spark, base, text_work=True)).select(*EVENT_KEY, "entities", "place_query")
 
 
 _ENTITIES_CTE = f"""
@@ -244,7 +244,7 @@ SELECT source_type, source_id, entities, place_query FROM q
 
 def geocode_events(spark: SparkSession, base: str) -> DataFrame:
     """Each event's place query and the stored answer for it, if any."""
-    g = geo.geocoded(read_events(spark, base), read_gazetteer(spark, base), keep_response=True)
+    g = geo.geocoded(read_events(spark, base, text_work=True), read_gazetteer(spark, base), keep_response=True)
     return g.select(*EVENT_KEY, "place_query", "response")
 
 
@@ -270,7 +270,7 @@ FROM q LEFT JOIN ans ON ans.query_key = lower(q.place_query)
 
 def flatten_geocodes(spark: SparkSession, base: str) -> DataFrame:
     """Coordinates and address parts of every event whose stored answer is OK."""
-    return geo.flatten_geocodes(read_events(spark, base), read_gazetteer(spark, base))
+    return geo.flatten_geocodes(read_events(spark, base, text_work=True), read_gazetteer(spark, base))
 
 
 def _part_sql(kind: str) -> str:
@@ -295,7 +295,7 @@ WHERE ans.status = 'OK'
 
 def location_levels(spark: SparkSession, base: str) -> DataFrame:
     """The most precise address level of every event whose stored answer is OK."""
-    g = geo.geocoded(read_events(spark, base), read_gazetteer(spark, base))
+    g = geo.geocoded(read_events(spark, base, text_work=True), read_gazetteer(spark, base))
     return g.where(F.col("_status") == F.lit(G.STATUS_OK)).select(
         *EVENT_KEY, F.col("_level").cast("int").alias("location_level")
     )
@@ -311,7 +311,7 @@ WHERE ans.status = 'OK'
 
 def geocode_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Each event's place-search outcome and the level it gives."""
-    g = geo.geocoded(read_events(spark, base), read_gazetteer(spark, base))
+    g = geo.geocoded(read_events(spark, base, text_work=True), read_gazetteer(spark, base))
     return g.select(*EVENT_KEY, "outcome", F.col("new_level").alias("location_level"))
 
 
@@ -337,7 +337,7 @@ FROM o
 
 def enrichment_summary(spark: SparkSession, base: str) -> DataFrame:
     """Outcomes of one enrichment run over the pending events."""
-    g = geo.geocoded(read_events(spark, base).where(F.col("location_level").isNull()), read_gazetteer(spark, base))
+    g = geo.geocoded(read_events(spark, base, text_work=True).where(F.col("location_level").isNull()), read_gazetteer(spark, base))
     return g.groupBy("outcome").agg(F.count(F.lit(1)).alias("total"))
 
 
@@ -352,7 +352,7 @@ GROUP BY outcome
 
 def gazetteer_misses(spark: SparkSession, base: str) -> DataFrame:
     """Place queries the gazetteer cannot answer, most frequent first."""
-    events = geo.with_place_query(read_events(spark, base))
+    events = geo.with_place_query(read_events(spark, base, text_work=True))
     queries = events.where(F.col("place_query").isNotNull()).groupBy(
         F.lower(F.col("place_query")).alias("query_key")
     ).agg(F.count(F.lit(1)).alias("events"))
@@ -372,7 +372,7 @@ ORDER BY events DESC, query_key
 
 def place_query_counts(spark: SparkSession, base: str) -> DataFrame:
     """Demand per lower-cased place query and what the gazetteer answers for it."""
-    events = geo.with_place_query(read_events(spark, base))
+    events = geo.with_place_query(read_events(spark, base, text_work=True))
     queries = events.where(F.col("place_query").isNotNull()).groupBy(
         F.lower(F.col("place_query")).alias("query_key")
     ).agg(F.count(F.lit(1)).alias("events"))
@@ -394,7 +394,7 @@ def retry_backlog(spark: SparkSession, base: str) -> DataFrame:
     """Pending events whose stored answer is a transient error."""
     from sentinela.operators.enrich import retry_backlog as backlog
 
-    return backlog(read_events(spark, base), read_gazetteer(spark, base))
+    return backlog(read_events(spark, base, text_work=True), read_gazetteer(spark, base))
 
 
 RETRY_BACKLOG_SQL = f"""
@@ -407,7 +407,7 @@ WHERE q.location_level IS NULL AND ({_OUTCOME_SQL}) = 'retry'
 
 def pending_events(spark: SparkSession, base: str) -> DataFrame:
     """The whole enrichment work queue."""
-    return read_events(spark, base).where(F.col("location_level").isNull())
+    return read_events(spark, base, text_work=True).where(F.col("location_level").isNull())
 
 
 PENDING_EVENTS_SQL = "SELECT * FROM incident_events WHERE location_level IS NULL"
@@ -420,7 +420,7 @@ def validate_gazetteer(spark: SparkSession, base: str) -> DataFrame:
 
 def validate_event_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Stored values that break the event table's own rules."""
-    return Q.validate_event_snapshot(read_events(spark, base), read_categories(spark, base))
+    return Q.validate_event_snapshot(read_events(spark, base, text_work=True), read_categories(spark, base))
 
 
 VALIDATE_EVENT_SNAPSHOT_SQL = """

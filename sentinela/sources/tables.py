@@ -39,9 +39,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_events(spark: SparkSession, base: str) -> DataFrame:
-    """The stored event table; per-row work on it is spread over the cores."""
-    return spread(read_table(spark, base, "incident_events"))
+def read_events(spark: SparkSession, base: str, text_work: bool = False) -> DataFrame:
+    """The stored event table.
+
+    With `text_work` (tokenising, regular expressions, lookups per row) a scan
+    with too few splits is spread over the cores; plain aggregations read it
+    as it is, since their map side is cheap and a spread would only add a step.
+    """
+    events = read_table(spark, base, "incident_events")
+    return spread(events) if text_work else events
 
 
 def read_post_lines(spark: SparkSession, base: str) -> DataFrame:
