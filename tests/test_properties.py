@@ -64,6 +64,7 @@ def test_purge_and_upsert_are_idempotent(spark, rows):
 @SETTINGS
 @given(rows=st.lists(version, min_size=1, max_size=10))
 def test_enrichment_is_idempotent_and_keeps_keys(spark, rows):
+    # Dictionary and geocoder answers made up for the test.
     cats = spark.createDataFrame([("Tiroteio", "tiros"), ("Roubo", "roubo,assalto")], CATEGORIES_SCHEMA)
     gaz = spark.createDataFrame(
         [("recife", '{"status": "OK", "results": [{"geometry": {"location": {"lat": -8.0, "lng": -34.9}}, '

@@ -126,6 +126,7 @@ def _result(lat, lng, comps):
 
 
 def test_geocoder_answers(spark):
+    # Geocoder answers made up for the test, one of them deliberately truncated.
     gaz = spark.createDataFrame(
         [
             ("recife", _answer(results=[_result(-8.0, -34.9, [("Recife", ["locality"]), ("Pernambuco", ["administrative_area_level_1"])]),
@@ -157,6 +158,7 @@ def test_geocoder_answers(spark):
 
 
 def test_enrichment_keeps_done_rows_and_is_idempotent(spark):
+    # Dictionary, answers and events made up for the test.
     cats = spark.createDataFrame([("Tiroteio", "tiros"), ("Roubo", "roubo")], CATEGORIES_SCHEMA)
     gaz = spark.createDataFrame([("recife", _answer(results=[_result(-8.0, -34.9, [("Recife", ["locality"])])]))],
                                 GAZETTEER_SCHEMA)
