@@ -29,7 +29,13 @@ from sentinela.operators.geo import Gazetteer
 from sentinela.plans.places import _ENTITIES_CTE, _GAZETTEER_CTE, _KEYWORDS_CTE, _LEVEL_SQL, _OUTCOME_SQL
 from sentinela.functions.text import TOKEN_PATTERN
 from sentinela.schemas import EVENT_COLUMNS, EVENT_READ_SCHEMA
-from sentinela.sources.tables import read_categories, read_events, read_gazetteer
+from sentinela.sources.tables import (
+    read_categories,
+    read_event_snapshot,
+    read_events,
+    read_gazetteer,
+    write_event_snapshot,
+)
 from sentinela.workspace import new_location
 
 _LONG_MIN = -(2**63)
@@ -39,13 +45,12 @@ def run_enrichment(
     events: DataFrame, categories: DataFrame | Dictionary, gazetteer: DataFrame | Gazetteer, location: str
 ) -> str:
     """Enrich every pending row once and write the table, with each row's outcome, to `location`."""
-    EN.enrich_with_outcome(events, categories, gazetteer).write.mode("errorifexists").parquet(location)
-    return location
+    return write_event_snapshot(EN.enrich_with_outcome(events, categories, gazetteer), location, extra=(EN.OUTCOME,))
 
 
 def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
     """An event snapshot with the event table's 19 columns."""
-    return spark.read.schema(EVENT_READ_SCHEMA).parquet(location)
+    return read_event_snapshot(spark, location)
 
 
 def read_outcomes(spark: SparkSession, location: str) -> DataFrame:
@@ -135,9 +140,10 @@ def recategorize_all_events(spark: SparkSession, base: str) -> DataFrame:
     dictionary = Dictionary(read_categories(spark, base))
     compared = C.recategorize_all_events(events, dictionary)
     table = events.join(compared.select("source_type", "source_id", "new_category"), ["source_type", "source_id"])
-    table.select(
+    recategorised = table.select(
         *[F.col("new_category").alias(c) if c == "category_name" else F.col(c) for c in EVENT_COLUMNS]
-    ).write.mode("errorifexists").parquet(new_location(spark, "recategorize"))
+    )
+    write_event_snapshot(recategorised, new_location(spark, "recategorize"))
     return compared
 
 

@@ -24,7 +24,9 @@ from sentinela.sources.tables import (
     read_categories,
     read_events,
     read_post_lines,
+    read_event_snapshot,
     read_settings,
+    write_event_snapshot,
 )
 from sentinela.workspace import new_location
 
@@ -140,7 +142,7 @@ def run_ingest(
                     versions=f"{location}/staged/kind=version")
     staged_pieces(post_lines, lang).write.mode("errorifexists").partitionBy("kind").parquet(f"{location}/staged")
     versions = spark.read.schema(EVENT_READ_SCHEMA).parquet(run.versions)
-    merge_versions(stored, versions).write.mode("errorifexists").parquet(run.events)
+    write_event_snapshot(merge_versions(stored, versions), run.events)
     return run
 
 
@@ -149,7 +151,7 @@ def ingest_posts(spark: SparkSession, base: str) -> DataFrame:
     run = run_ingest(
         spark, read_post_lines(spark, base), _lang(spark, base), read_events(spark, base), new_location(spark, "ingest")
     )
-    return spark.read.schema(EVENT_READ_SCHEMA).parquet(run.events)
+    return read_event_snapshot(spark, run.events)
 
 
 def changed_events(spark: SparkSession, base: str) -> DataFrame:

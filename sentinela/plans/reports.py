@@ -68,7 +68,8 @@ ORDER BY event_date, category_name
 def daily_category_counts_last_30_days(spark: SparkSession, base: str, as_of: str = TREND_AS_OF) -> DataFrame:
     """The daily trend restricted to the 30 days ending on `as_of`."""
     first, last = R.last_days(as_of, 30)
-    return R.daily_category_counts(read_events(spark, base), first_day=first, last_day=last)
+    events = read_events(spark, base, days=(first, last))
+    return R.daily_category_counts(events, first_day=first, last_day=last)
 
 
 DAILY_CATEGORY_COUNTS_LAST_30_DAYS_SQL = f"""
@@ -307,7 +308,7 @@ def map_points_by_hour(
     spark: SparkSession, base: str, day: str = MAP_DAY, first_hour: int = MAP_FIRST_HOUR, last_hour: int = MAP_LAST_HOUR
 ) -> DataFrame:
     """Map points of one day in an inclusive hour range."""
-    return R.map_points_by_hour(read_events(spark, base), day, first_hour, last_hour)
+    return R.map_points_by_hour(read_events(spark, base, days=(day, day)), day, first_hour, last_hour)
 
 
 _MAP_HOUR_FILTER = """
@@ -341,7 +342,7 @@ WHERE {_MAP_HOUR_FILTER}
 
 def map_points_by_day(spark: SparkSession, base: str, day: str = MAP_DAY) -> DataFrame:
     """One day's mapped events, accidents excluded, in time order."""
-    return R.map_points_by_day(read_events(spark, base), day)
+    return R.map_points_by_day(read_events(spark, base, days=(day, day)), day)
 
 
 MAP_POINTS_BY_DAY_SQL = """

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sentinela.operators import keyed as K
-from sentinela.schemas import EVENT_READ_SCHEMA, SETTINGS_SCHEMA
-from sentinela.sources.tables import read_events, read_settings
+from sentinela.schemas import SETTINGS_SCHEMA
+from sentinela.sources.tables import read_event_snapshot, read_events, read_settings, write_event_snapshot
 from sentinela.workspace import new_location
 
 PURGE_PATTERN = "%acident%"
@@ -41,8 +41,8 @@ SELECT source_id, source_type FROM incident_events WHERE event_desc LIKE '%acide
 def purge_events(spark: SparkSession, base: str, pattern: str = PURGE_PATTERN) -> DataFrame:
     """Write the table without any version of a purged key, and read the new snapshot back."""
     location = new_location(spark, "purge")
-    K.purge_versions(read_events(spark, base), pattern).write.mode("errorifexists").parquet(location)
-    return spark.read.schema(EVENT_READ_SCHEMA).parquet(location)
+    write_event_snapshot(K.purge_versions(read_events(spark, base), pattern), location)
+    return read_event_snapshot(spark, location)
 
 
 PURGE_EVENTS_SQL = """

@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentinela.schemas import TABLE_SCHEMAS
+from sentinela.functions.timecols import event_date
+from sentinela.schemas import EVENT_COLUMNS, EVENT_READ_SCHEMA, TABLE_SCHEMAS
+
+# Partition column of event snapshots: the UTC day of timestamp_ms.
+EVENT_DAY = "event_day"
 
 LANGUAGE_SETTING = "TWITTER_LANG_FILTER"
 
@@ -39,17 +43,39 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_events(spark: SparkSession, base: str, text_work: bool = False) -> DataFrame:
-    """The stored event table.
+def read_events(
+    spark: SparkSession, base: str, text_work: bool = False, days: tuple[str, str] | None = None
+) -> DataFrame:
+    """The stored event table, with its 19 columns.
 
     With `text_work` (tokenising, regular expressions, lookups per row) a scan
     with too few splits is spread over the cores; plain aggregations read it
     as it is, since their map side is cheap and a spread would only add a step.
+
+    A table written as a snapshot by this package is partitioned by the UTC day
+    of its events (`event_day`); `days`, a first and last UTC day, then prunes
+    the partitions read. Callers still filter on `timestamp_ms` for the exact
+    range, so a table without day partitions gives the same result.
     """
     events = read_table(spark, base, "incident_events")
+    if days is not None and EVENT_DAY in events.columns:
+        events = events.where(F.col(EVENT_DAY).between(days[0], days[1]))
+    events = events.select(*EVENT_COLUMNS)
     return spread(events) if text_work else events
 
 
+def write_event_snapshot(events: DataFrame, path: str, extra: tuple[str, ...] = ()) -> str:
+    """Write event rows (19 columns plus `extra`) as a new snapshot partitioned by UTC day."""
+    rows = events.select(*EVENT_COLUMNS, *extra).withColumn(EVENT_DAY, event_date(F.col("timestamp_ms")))
+    rows.write.mode("errorifexists").partitionBy(EVENT_DAY).parquet(path)
+    return path
+
+
+def read_event_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """A snapshot written by `write_event_snapshot`, with the event table's 19 columns."""
+    return spark.read.schema(EVENT_READ_SCHEMA).parquet(path).select(*EVENT_COLUMNS)
+
+
 def read_post_lines(spark: SparkSession, base: str) -> DataFrame:
     """The relay lines; parsing them is spread over the cores."""
     return spread(read_table(spark, base, "post_lines"))

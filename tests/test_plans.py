@@ -68,3 +68,17 @@ def test_categorising_needs_no_shuffle(spark, sf001):
 def test_gazetteer_lookup_is_broadcast_when_small(spark, sf001):
     plan = plan_text(places.geocode_outcomes(spark, sf001))
     assert "BroadcastHashJoin" in plan
+
+
+def test_day_partitioned_snapshots_prune_and_agree(spark, sf001, tmp_path):
+    from sentinela.sources.tables import read_events, table_path, write_event_snapshot
+
+    base = str(tmp_path)
+    write_event_snapshot(read_events(spark, sf001), table_path(base, "incident_events"))
+    for job in (reports.map_points_by_hour, reports.map_points_by_day, reports.daily_category_counts_last_30_days,
+                reports.events_by_state):
+        partitioned, flat = job(spark, base), job(spark, sf001)
+        assert partitioned.columns == flat.columns
+        assert sorted(partitioned.collect()) == sorted(flat.collect())
+    plan = plan_text(reports.map_points_by_hour(spark, base))
+    assert "PartitionFilters: [isnotnull(event_day" in plan
