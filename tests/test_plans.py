@@ -82,3 +82,20 @@ def test_day_partitioned_snapshots_prune_and_agree(spark, sf001, tmp_path):
         assert sorted(partitioned.collect()) == sorted(flat.collect())
     plan = plan_text(reports.map_points_by_hour(spark, base))
     assert "PartitionFilters: [isnotnull(event_day" in plan
+
+
+def test_snapshot_files_stay_near_one_per_day(spark, sf001, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from sentinela.functions.timecols import event_date
+    from sentinela.sources.tables import read_events, write_event_snapshot
+
+    # Rows spread over many tasks, as after a keyed merge.
+    events = read_events(spark, sf001).repartition(16, "source_id")
+    days = events.select(event_date(F.col("timestamp_ms"))).distinct().count()
+    out = str(tmp_path / "snapshot")
+    write_event_snapshot(events, out)
+    files = sum(len([f for f in fs if f.endswith(".parquet")]) for _, _, fs in os.walk(out))
+    assert files <= days + int(spark.conf.get("spark.sql.shuffle.partitions"))
