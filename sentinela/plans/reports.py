@@ -466,7 +466,9 @@ def dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
         "events_by_state": R.events_by_state(events, STATE_CATEGORY),
         "daily_category_counts": R.daily_category_counts(events),
         "top_cities": R.top_cities(events, STATE_CATEGORY),
-        "map_points_by_hour": R.map_points_by_hour(events, MAP_DAY, MAP_FIRST_HOUR, MAP_LAST_HOUR),
+        "map_points_by_hour": R.map_points_by_hour(
+            read_events(spark, base, days=(MAP_DAY, MAP_DAY)), MAP_DAY, MAP_FIRST_HOUR, MAP_LAST_HOUR
+        ),
         "distinct_categories": R.distinct_categories(events),
     }
     out = None
