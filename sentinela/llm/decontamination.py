@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +25,11 @@ from pyspark.sql import types as T
 from sentinela.llm.textarrays import Words, column_words, sliced, slices
 
 RANK = 256
-COSINE = 0.4
+COSINE = 0.3
 # Shares of an item's words in the common subsequence that make a leak: alone, or with the answer.
 OVERLAP, OVERLAP_WITH_ANSWER = 0.75, 0.5
-# Words in more than this share of the half passages don't take part in the search.
-COMMON = 0.05
+# Words in more than this share of the half passages don't take part in the search, but for each item's rarest.
+COMMON, RAREST = 0.05, 8
 LEAST_WORDS = 8
 # Larger benchmarks are searched for in blocks of so many items.
 ITEMS = 2000
@@ -99,11 +99,15 @@ def _learn_weights(docs: DataFrame, bench: Benchmark) -> None:
                 total[-1] += firsts[-1]
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["word", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+    rows = docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(len(bench.words) + 1)
-    counts[rows["word"]] = rows["n"]
+    counts[rows["word"].to_numpy()] = rows["n"].to_numpy()
     share = counts[:-1] / max(counts[-1], 1)
-    bench.idf = np.where(share <= COMMON, np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 1, 0).astype(np.float32)
+    searched = share <= COMMON
+    for item in bench.items:
+        terms = np.unique(np.searchsorted(bench.words, item))
+        searched[terms[np.argsort(share[terms], kind="stable")[:RAREST]]] = True
+    bench.idf = np.where(searched, np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 1, 0).astype(np.float32)
 
 
 def _learn_space(docs: DataFrame, bench: Benchmark) -> None:
@@ -134,9 +138,9 @@ def _learn_space(docs: DataFrame, bench: Benchmark) -> None:
         used = np.flatnonzero(np.abs(total).ravel() > 0)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total.ravel()[used].astype(np.float64))], ["place", "value"])
 
-    rows = docs.select("text").mapInArrow(sketch, "place bigint, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+    rows = docs.select("text").mapInArrow(sketch, "place bigint, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
     seen = np.zeros(start.size, np.float32)
-    seen[rows["place"]] = rows["value"]
+    seen[rows["place"].to_numpy()] = rows["value"].to_numpy()
     seen = seen.reshape(start.shape)
     seen /= np.maximum(np.linalg.norm(seen, axis=0), 1e-9)
     directions, strength, _ = np.linalg.svd(np.hstack([start, seen]), full_matrices=False)
@@ -211,26 +215,38 @@ def leaks_in(text: Column | str, bench: Benchmark) -> Column:
     return searched(text)
 
 
+def learned_benchmarks(docs: DataFrame, benchmark: DataFrame, answer: str | None = None) -> Iterator[Benchmark]:
+    """The benchmark (item_id, text and perhaps a column of answers) in blocks, each with weights and a latent space learned from docs."""
+    columns = ["item_id", "text", *([answer] if answer else [])]
+    rows = benchmark.select(*columns).dropDuplicates(["text"]).orderBy("item_id", "text").toLocalIterator()
+    while block := list(islice(rows, ITEMS)):
+        if bench := read_benchmark(block, ("item_id", "text", answer)):
+            _learn_weights(docs, bench)
+            _learn_space(docs, bench)
+            yield bench
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, answer: str | None = None) -> DataFrame:
-    """Rows doc_id, item_id and overlap for every document (doc_id, text) that holds a benchmark item (item_id, text).
+    """Rows doc_id, item_id and overlap for every document (doc_id, text) that holds a benchmark item.
 
     Null and empty texts hold none, and items of fewer than LEAST_WORDS words are not
     looked for. Repeated documents give repeated rows. `answer` names a column of the
     benchmark with the answers; by default an item's last sentence is its answer.
     """
-    rows = benchmark.select("item_id", "text", *([answer] if answer else [])).dropDuplicates(["text"]).orderBy("item_id", "text").toLocalIterator()
-    parts, block = [], []
-    for row in [*rows, None]:
-        if row is not None:
-            block.append(row)
-        if block and (row is None or len(block) == ITEMS):
-            if bench := read_benchmark(block, ("item_id", "text", answer)):
-                _learn_weights(docs, bench)
-                _learn_space(docs, bench)
-                parts.append(docs.select("doc_id", F.explode(leaks_in("text", bench)).alias("leak")).select("doc_id", "leak.*"))
-            block = []
-    nothing = docs.sparkSession.createDataFrame([], T.StructType().add("doc_id", docs.schema["doc_id"].dataType).add("item_id", "long").add("overlap", "double"))
-    return reduce(DataFrame.unionByName, parts, nothing)
+    kind = T.StructType().add("doc_id", docs.schema["doc_id"].dataType).add("item_id", "long").add("overlap", "double")
+    found = docs.sparkSession.createDataFrame([], kind)
+    for bench in learned_benchmarks(docs, benchmark, answer):
+        leaks = docs.select("doc_id", F.explode(leaks_in("text", bench)).alias("leak"))
+        found = found.unionByName(leaks.select("doc_id", "leak.*"))
+    return found
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, answer: str | None = None) -> DataFrame:
+    """The documents, with all their columns, that hold no benchmark item."""
+    kept = docs
+    for bench in learned_benchmarks(docs, benchmark, answer):
+        kept = kept.where(F.size(leaks_in("text", bench)) == 0)
+    return kept
 
 
 def leak_report(spark: SparkSession, sf_dir: str) -> DataFrame:

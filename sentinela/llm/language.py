@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,10 +93,13 @@ def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Language
     """Learn from documents (doc_id, text, lang): about `per_language` of each language, in whole texts."""
     sample = class_sample(docs.where("text is not null").select("doc_id", "text", "lang"), "lang", "doc_id", per_language)
     counted = sample.select("lang", "text").mapInArrow(_count_trigrams, "lang string, bin bigint, n bigint")
-    rows = counted.groupBy("lang", "bin").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(rows["lang"].unique())
+    rows = counted.groupBy("lang", "bin").agg(F.sum("n").alias("n")).toArrow()
+    languages = sorted(rows["lang"].unique().to_pylist())
+    if not languages:
+        return LanguageModel([], *[np.empty((0, 0))] * 3, np.empty(0))
     counts = np.zeros((len(languages), 1 << BIN_BITS))
-    counts[np.searchsorted(languages, rows["lang"]), rows["bin"]] = rows["n"]
+    row = pa.compute.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy()
+    counts[row, rows["bin"].to_numpy()] = rows["n"].to_numpy()
     counts[:, 0] = 0
     share = (counts + 0.05) / (counts + 0.05).sum(axis=1, keepdims=True)
     codes = codewords(len(languages))

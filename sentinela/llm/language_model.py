@@ -22,7 +22,7 @@ from sentinela.llm.samples import fold
 from sentinela.llm.textarrays import column_words, sliced, slices, text_sums
 from sentinela.workspace import new_location
 
-FREQUENT = 1 << 19
+FREQUENT = 1 << 18
 # The word model's stand-in for the end of a text.
 END = 0
 _WORD, _RUN = 0, 1
@@ -77,8 +77,8 @@ class CorpusModel:
         stored = spark.read.schema("key bigint, n bigint, kind int").parquet(path)
         self.counts = stored.where(F.col("kind") == _WORD).select(F.col("key").alias("word"), "n")
         self.tokens, self.distinct = self.counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        common = self.counts.orderBy(F.desc("n"), "word").limit(frequent).toPandas().sort_values("word")
-        self.words, self.word_counts = common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
+        common = self.counts.orderBy(F.desc("n"), "word").limit(frequent).toArrow().sort_by("word")
+        self.words, self.word_counts = common["word"].to_numpy(), common["n"].to_numpy()
         self.mixing = _learn_mixing(stored.where(F.col("kind") == _RUN).select("key", "n"))
 
     def log10_share(self, n: Column | np.ndarray, log10=F.log10) -> Column | np.ndarray:
@@ -88,9 +88,10 @@ class CorpusModel:
 
 def _learn_mixing(runs: DataFrame) -> MixingModel:
     cells = runs.mapInArrow(_fill, "cell bigint, ones bigint, both bigint").groupBy("cell")
-    cells = cells.agg(F.sum("ones").cast("float").alias("ones"), F.sum("both").cast("float").alias("both")).toPandas()
+    cells = cells.agg(F.sum("ones").cast("float").alias("ones"), F.sum("both").cast("float").alias("both")).toArrow()
     ones, both = np.zeros(CELLS, np.float32), np.zeros(CELLS, np.float32)
-    ones[cells["cell"]], both[cells["cell"]] = cells["ones"], cells["both"]
+    used = cells["cell"].to_numpy()
+    ones[used], both[used] = cells["ones"].to_numpy(), cells["both"].to_numpy()
     model = MixingModel.start(ones, both)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +105,7 @@ def _learn_mixing(runs: DataFrame) -> MixingModel:
 
     # Each task learns online from its share of the text; the weights are averaged by the amount seen.
     shares = runs.mapInArrow(learn, "place bigint, value double").groupBy("place").agg(F.sum("value").alias("value"))
-    learned = shares.toPandas().sort_values("place")["value"].to_numpy()
+    learned = shares.toArrow().sort_by("place")["value"].to_numpy()
     if len(learned) and learned[-1]:
         weights, refined_ones, refined_both = np.split(learned[:-1], [model.weights.size, model.weights.size + model.refined_ones.size])
         model.weights = weights.reshape(model.weights.shape) / learned[-1]

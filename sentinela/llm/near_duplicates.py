@@ -1,14 +1,15 @@
 """Near-duplicate documents by circulant MinHash and exact Jaccard checks.
 
-1. Texts become sets of hashed three-word shingles; equal sets form one class.
+1. Texts become sets of hashed shingles of a few words; equal sets form one class.
 2. Two permutations make a signature: the first scatters a set's shingles, the
    second, shifted circularly by k, gives coordinate k as its smallest value.
-3. Bands of coordinates put classes into buckets. Within a bucket each class is
-   compared with the bucket's hub (its best connected member) and with the classes
-   just before it in two orders that keep alike signatures together. A small bucket
-   is thus compared in full; a large one costs a fixed number of pairs per member.
-4. A pair is a link if the full sets reach the similarity; linked classes are
-   joined into components by repeated hub and neighbour contraction.
+3. Bands of coordinates put classes into buckets. Each class is compared with its
+   bucket's hub (the best connected member) and with its neighbours in two orders
+   that keep alike signatures together. A pair is a link if the full sets reach the
+   similarity, and linked classes form components.
+4. Classes that are not in the component of their bucket's hub are then compared with
+   more neighbours of other components. So small buckets are resolved in full, and
+   large ones cost a bounded number of pairs per member.
 
 Everything is dealt out by bucket, class or component; the driver sees no links.
 """
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +28,7 @@ from sentinela.workspace import new_location
 WORDS = 3
 PERCENT = 85
 BANDS, ROWS = 26, 5
-# In each of two orders of a bucket, so many classes before it are compared with a class, besides the hub.
+# Classes on either side, in each of two orders of a bucket, that an unlinked class is compared with.
 NEIGHBOURS = 6
 _BLOCK = 1 << 15
 
@@ -65,9 +66,9 @@ def _classes(sets: Words) -> np.ndarray:
     return mix(text_sums(mix(sets.hashes), sets.offsets) + np.diff(sets.offsets).astype(np.uint64)).view(np.int64)
 
 
-def _shingle_sets(column: pa.Array) -> pa.Array:
+def _shingle_sets(column: pa.Array, words: int) -> pa.Array:
     """Each text's set size, class (a hash of the whole set) and band keys."""
-    sets = distinct(shingles(column_words(column), WORDS))
+    sets = distinct(shingles(column_words(column), words))
     sizes = np.diff(sets.offsets)
     coordinates = signatures(sets, BANDS * ROWS).astype(np.uint64).reshape(-1, BANDS, ROWS)
     keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64) << np.uint64(40), coordinates.shape[:2]).copy()
@@ -79,19 +80,28 @@ def _shingle_sets(column: pa.Array) -> pa.Array:
     )
 
 
-@F.arrow_udf(T.StructType().add("n_shingles", "long").add("class", "long").add("bands", T.ArrayType(T.LongType())))
-def shingle_summary(column: pa.Array) -> pa.Array:
-    return sliced(_shingle_sets, column, pa.struct([("n_shingles", pa.int64()), ("class", pa.int64()), ("bands", pa.list_(pa.int64()))]))
+def shingle_summary(text: str, words: int) -> Column:
+    @F.arrow_udf(T.StructType().add("n_shingles", "long").add("class", "long").add("bands", T.ArrayType(T.LongType())))
+    def summary(column: pa.Array) -> pa.Array:
+        kind = pa.struct([("n_shingles", pa.int64()), ("class", pa.int64()), ("bands", pa.list_(pa.int64()))])
+        return sliced(lambda part: _shingle_sets(part, words), column, kind)
 
+    return summary(text)
+
+
+def shingle_set(text: str, words: int) -> Column:
+    """A struct of a text's class and its hashed shingles."""
 
-@F.arrow_udf(T.StructType().add("class", "long").add("items", T.ArrayType(T.LongType())))
-def shingle_set(column: pa.Array) -> pa.Array:
     def sets(part: pa.Array) -> pa.Array:
-        found = distinct(shingles(column_words(part), WORDS))
+        found = distinct(shingles(column_words(part), words))
         items = pa.ListArray.from_arrays(pa.array(found.offsets.astype(np.int32)), pa.array(found.hashes.view(np.int64)))
         return pa.StructArray.from_arrays([pa.array(_classes(found)), items], ["class", "items"])
 
-    return sliced(sets, column, pa.struct([("class", pa.int64()), ("items", pa.list_(pa.int64()))]))
+    @F.arrow_udf(T.StructType().add("class", "long").add("items", T.ArrayType(T.LongType())))
+    def hashed(column: pa.Array) -> pa.Array:
+        return sliced(sets, column, pa.struct([("class", pa.int64()), ("items", pa.list_(pa.int64()))]))
+
+    return hashed(text)
 
 
 def stored(df: DataFrame, kind: str) -> DataFrame:
@@ -101,31 +111,50 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs (a < b) of classes to compare, from their band keys."""
-    bucket = Window.partitionBy("bucket")
-    shared = (
+def shared_buckets(classes: DataFrame) -> DataFrame:
+    """The buckets with several classes: one row per class and bucket, with the keys of the next two bands.
+
+    `ties` tells how well connected a class is. Classes that share a single bucket are
+    left out; alike ones share about half of the bands.
+    """
+    rows = (
         classes.select("class", F.posexplode("bands").alias("band", "bucket"), "bands")
         .select("class", "bucket", *(F.element_at("bands", (F.col("band") + step) % BANDS + 1).alias(f"band_{step}") for step in (1, 2)))
-        .withColumn("members", F.count("*").over(bucket))
+        .withColumn("members", F.count("*").over(Window.partitionBy("bucket")))
         .where("members > 1")
     )
-    shared = stored(shared, "near-duplicate-buckets")
-    ties = shared.groupBy("class").agg(F.sum("members").alias("ties"))
-    partners = [F.max_by("class", F.struct("ties", "class")).over(bucket)]
-    for order in (bucket.orderBy("band_1", "class"), bucket.orderBy("band_2", "class")):
-        partners += [F.lag("class", step).over(order) for step in range(1, NEIGHBOURS + 1)]
-    return (
-        shared.join(ties, "class")
-        .select("class", F.array(*partners).alias("partners"))
-        .select("class", F.explode(F.array_distinct("partners")).alias("partner"))
-        .where("partner != class")
-        .select(F.least("class", "partner").alias("a"), F.greatest("class", "partner").alias("b"))
-        .distinct()
-    )
+    rows = stored(rows, "near-duplicate-buckets")
+    ties = rows.groupBy("class").agg(F.sum("members").alias("ties"), F.count("*").alias("buckets")).where("buckets > 1")
+    return stored(rows.drop("members").join(ties.drop("buckets"), "class"), "near-duplicate-buckets")
+
+
+def _neighbours(column: str, steps: range) -> list[Column]:
+    orders = [Window.partitionBy("bucket").orderBy(band, "class") for band in ("band_1", "band_2")]
+    return [F.lag(column, step).over(order) for order in orders for step in steps if step]
+
 
+def first_pairs(buckets: DataFrame) -> DataFrame:
+    """Pairs (a < b): each class with the hub of its bucket and the class before it in both orders."""
+    hub = F.max_by("class", F.struct("ties", "class")).over(Window.partitionBy("bucket"))
+    return _pairs(buckets.select("class", F.array(hub, *_neighbours("class", range(1, 2))).alias("partners")))
 
-def links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int = PERCENT) -> DataFrame:
+
+def further_pairs(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs between components: each class that isn't linked with its bucket's hub yet, with NEIGHBOURS on either side of it in both orders."""
+    rows = buckets.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    hub_root = F.max_by("root", F.struct("ties", "class")).over(Window.partitionBy("bucket"))
+    rows = rows.withColumn("member", F.struct("class", "root"))
+    near = F.array(*_neighbours("member", range(-NEIGHBOURS, NEIGHBOURS + 1)))
+    apart = rows.select("class", "root", hub_root.alias("hub_root"), near.alias("near")).where("root != hub_root")
+    return _pairs(apart.select("class", F.expr("transform(filter(near, x -> x.root != root), x -> x.class)").alias("partners")))
+
+
+def _pairs(rows: DataFrame) -> DataFrame:
+    pairs = rows.select("class", F.explode(F.array_distinct("partners")).alias("partner")).where("partner != class")
+    return pairs.select(F.least("class", "partner").alias("a"), F.greatest("class", "partner").alias("b")).distinct()
+
+
+def links(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The pairs whose full shingle sets have a Jaccard similarity of at least `percent` in a hundred."""
     for side in ("a", "b"):
         known = (F.col("class").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("bands").alias(f"bands_{side}"))
@@ -134,17 +163,12 @@ def links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int =
     likely = pairs.where(
         (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
         & (F.size(F.array_intersect("bands_a", "bands_b")) > 1)
-    )
-    likely = stored(likely.select("a", "b"), "near-duplicate-pairs")
-    wanted = classes.join(likely.select(F.explode(F.array("a", "b")).alias("class")), "class", "left_semi").select("first_id")
-    texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["first_id"]), "left_semi")
-    sets = stored(texts.select(shingle_set("text").alias("set")).select("set.*"), "near-duplicate-sets").dropDuplicates(["class"])
-    compared = likely
+    ).select("a", "b")
     for side in ("a", "b"):
-        compared = compared.join(sets.select(F.col("class").alias(side), F.col("items").alias(f"items_{side}")), side)
+        likely = likely.join(sets.select(F.col("class").alias(side), F.col("items").alias(f"items_{side}")), side)
     both = F.size(F.array_intersect("items_a", "items_b"))
     union = F.size("items_a") + F.size("items_b") - both
-    return compared.where(both * 100 >= union * percent).select("a", "b")
+    return likely.where(both * 100 >= union * percent).select("a", "b")
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -169,7 +193,7 @@ def connected(edges: DataFrame) -> DataFrame:
         edges = stored(small.where("node != root").distinct(), "components")
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per document (doc_id, text): doc_id, text_key, n_shingles, component_id and group_key.
 
     component_id is the smallest doc_id that links reach, itself included; group_key
@@ -179,12 +203,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     count only where a component has no other. text_key is xxhash64 of the text.
     """
     docs = docs.select("doc_id", "text")
-    summary = docs.select("doc_id", F.xxhash64("text").alias("text_key"), shingle_summary("text").alias("summary"))
+    summary = docs.select("doc_id", F.xxhash64("text").alias("text_key"), shingle_summary("text", words).alias("summary"))
     summary = stored(summary.select("doc_id", "text_key", "summary.*"), "near-duplicate-summaries")
     classes = summary.where("class is not null").groupBy("class")
     classes = classes.agg(*(F.any_value(c).alias(c) for c in ("n_shingles", "bands")), F.min("doc_id").alias("first_id"))
     classes = stored(classes, "near-duplicate-classes")
-    roots = connected(links(docs, classes, candidate_pairs(classes), percent))
+    buckets = shared_buckets(classes)
+    wanted = classes.join(buckets, "class", "left_semi").select("first_id")
+    texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["first_id"]), "left_semi")
+    sets = stored(texts.select(shingle_set("text", words).alias("set")).select("set.*"), "near-duplicate-sets").dropDuplicates(["class"])
+    found = stored(links(first_pairs(buckets), classes, sets, percent), "near-duplicate-links")
+    more = links(further_pairs(buckets, connected(found)), classes, sets, percent)
+    roots = connected(found.unionByName(more))
     rooted = classes.select("class", "first_id").join(roots.withColumnRenamed("node", "class"), "class", "left")
     rooted = rooted.select("class", "first_id", F.coalesce("root", "class").alias("group_key"))
     smallest = rooted.groupBy("group_key").agg(F.min("first_id").alias("component_id"))
@@ -198,9 +228,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
 
 
-def one_of_each_group(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def one_of_each_group(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The documents without near copies: of each component the row with the smallest doc_id stays, once."""
-    groups = near_duplicate_groups(docs, percent)
+    groups = near_duplicate_groups(docs, words, percent)
     alone = groups.where("group_key is null").select("doc_id", "text_key", F.lit(False).alias("once"))
     first = groups.where("group_key is not null").groupBy("group_key").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("row"))
     stay = alone.distinct().unionByName(first.select("row.doc_id", "row.text_key", F.lit(True).alias("once")))

@@ -111,7 +111,7 @@ class PieceEncoder:
         expected = self.original.encode([text[1:].replace(SPACE, " ") if text[0] == SPACE else text for text in joined])
         for group, text, found, ids in zip(groups, joined, self.backend.encode_batch_fast(joined, add_special_tokens=False), expected):
             got = found.ids
-            if got != ids and text[0] == SPACE:
+            if got != ids and text[0] == SPACE and text != SPACE:  # a lone marker has no text of its own to compare
                 if len(group) > 1:  # find the words, which may also differ by rounding in a long text alone
                     for word in group:
                         self._learn_alone(word)
@@ -122,7 +122,7 @@ class PieceEncoder:
 
     def _learn_alone(self, word: str) -> None:
         self.known[word] = self.backend.encode(word, add_special_tokens=False).ids
-        if self.known[word] != self.original.encode(word[1:].replace(SPACE, " ")):
+        if word != SPACE and self.known[word] != self.original.encode(word[1:].replace(SPACE, " ")):
             self.differing.add(word)
 
     def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[bool]]:
