@@ -2,8 +2,9 @@
 
 A bounded sample of labelled texts is indexed by the words that tell the labels
 apart. Postings are kept in blocks of examples with the largest weight of each word
-in each block; a text's search visits blocks by descending bound on their cosine and
-stops when no block can hold a nearer example, so the neighbours are exact. The
+in each block; a text's search begins with the blocks of the highest bound on their
+cosine and then visits only those that can hold a nearer example, so the neighbours
+are exact. The
 neighbours vote with weights that fall with distance, and votes are calibrated on
 the examples themselves, each left out of its own search.
 """
@@ -29,6 +30,8 @@ MIN_EXAMPLES = 4
 MIN_EVIDENCE = 20.0
 NEIGHBOURS = 15
 BLOCK = 64
+# Searched before the others, to learn how near the neighbours are at least.
+FIRST_BLOCKS = 4
 TOXIC = 0.7
 
 
@@ -69,22 +72,27 @@ class ExampleIndex:
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The k examples of highest cosine, and the cosines; ties go to the earlier example."""
         bounds = weights @ self.block_max[terms]
+        order = np.argsort(-bounds, kind="stable")
+        order = order[bounds[order] > 0]
         found, scores, least = np.empty(0, np.int64), np.empty(0), 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(found) == k and bounds[block] < least - 1e-6:
-                break
-            cosines = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                low, high = self.starts[term, block], self.starts[term, block + 1]
-                cosines[self.examples[low:high] - block * BLOCK] += weight * self.weights[low:high]
+        for blocks in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
+            cosines = self._cosines(terms, weights, blocks[bounds[blocks] >= least - 1e-6])
+            if skip >= 0 and skip < len(cosines):
+                cosines[skip] = 0
             hits = np.flatnonzero(cosines > 0)
-            hits = hits[hits + block * BLOCK != skip]
-            found, scores = np.concatenate((found, hits + block * BLOCK)), np.concatenate((scores, cosines[hits]))
+            found, scores = np.concatenate((found, hits)), np.concatenate((scores, cosines[hits]))
             best = np.lexsort((found, -scores))[:k]
             found, scores = found[best], scores[best]
             least = scores[-1] if len(scores) == k else 0.0
         return found, scores
 
+    def _cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """The cosines of all examples in the blocks, by example; 0 elsewhere."""
+        low, high = self.starts[terms[:, None], blocks].ravel(), self.starts[terms[:, None], blocks + 1].ravel()
+        sizes = high - low
+        postings = np.arange(sizes.sum()) + np.repeat(low - (np.cumsum(sizes) - sizes), sizes)
+        return np.bincount(self.examples[postings], np.repeat(np.repeat(weights, len(blocks)), sizes) * self.weights[postings])
+
     def vote(self, found: np.ndarray, scores: np.ndarray) -> float:
         """The toxic share of the neighbours, each weighted by the inverse of its distance."""
         weights = 1 / (1.05 - np.minimum(scores, 1.0))
