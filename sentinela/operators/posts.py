@@ -50,20 +50,35 @@ def split_pieces(post_lines: DataFrame) -> DataFrame:
 
 
 def _classify(line: Column, post: Column) -> Column:
-    corrupt = post.getField(CORRUPT_COLUMN).isNotNull()
-    # A type clash inside a valid object also fills the corrupt column; only a
-    # piece that is not one JSON object at all is 'not_json'.
-    not_json = post.isNull() | (corrupt & F.json_object_keys(line).isNull())
     ts = post.getField("timestamp_ms")
     return (
-        F.when(not_json, F.lit(NOT_JSON))
+        F.when(post.isNull(), F.lit(NOT_JSON))
         .when(post.getField("id").isNull(), F.lit(NOT_POST))
         .when(ts.isNull() | ~ts.rlike(_DIGITS) | ts.try_cast("bigint").isNull(), F.lit(BAD_TIME))
     )
 
 
+# Text fields that from_json would also fill from numbers and objects.
+_TEXT_FIELDS = ("timestamp_ms", "text", "lang")
+
+
 def _parse(line: Column) -> Column:
-    return F.from_json(line, POST_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    """The post in a line, or null unless the whole line is one JSON object.
+
+    from_json is lenient: it ignores what follows the object, takes single quotes and
+    turns any value into text. So the line is also parsed strictly, which decides
+    whether it is an object and which of its text fields hold strings.
+    """
+    # Inside brackets, whatever follows the object is an error or a second item.
+    strict = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+
+    def kind(path: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get(strict, path, "variant"))
+
+    post = F.from_json(line, POST_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    for name in _TEXT_FIELDS:
+        post = post.withField(name, F.when(kind(f"$[0].{name}") == "STRING", post.getField(name)))
+    return F.when(kind("$[0]").startswith("OBJECT") & kind("$[1]").isNull(), post)
 
 
 def _with_reason(parsed: DataFrame) -> DataFrame:

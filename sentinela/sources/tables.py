@@ -28,30 +28,11 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the session has cores.
-
-    A table stored as one large Parquet row group is read by a single task, and
-    every per-row step after it (JSON parsing, regular expressions) then runs on
-    one core. Such a scan is redistributed round-robin over the default
-    parallelism. Large tables already arrive in many splits and are left as they
-    are, so this never adds a shuffle where the data is big.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_events(
-    spark: SparkSession, base: str, text_work: bool = False, days: tuple[str, str] | None = None
+    spark: SparkSession, base: str, days: tuple[str, str] | None = None
 ) -> DataFrame:
     """The stored event table, with its 19 columns.
 
-    With `text_work` (tokenising, regular expressions, lookups per row) a scan
-    with too few splits is spread over the cores; plain aggregations read it
-    as it is, since their map side is cheap and a spread would only add a step.
-
     A table written as a snapshot by this package is partitioned by the UTC day
     of its events (`event_day`); `days`, a first and last UTC day, then prunes
     the partitions read. Callers still filter on `timestamp_ms` for the exact
@@ -61,7 +42,7 @@ def read_events(
     if days is not None and EVENT_DAY in events.columns:
         events = events.where(F.col(EVENT_DAY).between(days[0], days[1]))
     events = events.select(*EVENT_COLUMNS)
-    return spread(events) if text_work else events
+    return events
 
 
 def write_event_snapshot(events: DataFrame, path: str, extra: tuple[str, ...] = ()) -> str:
@@ -83,8 +64,8 @@ def read_event_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_post_lines(spark: SparkSession, base: str) -> DataFrame:
-    """The relay lines; parsing them is spread over the cores."""
-    return spread(read_table(spark, base, "post_lines"))
+    """The relay lines."""
+    return read_table(spark, base, "post_lines")
 
 
 def read_categories(spark: SparkSession, base: str) -> DataFrame:
