@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,7 +55,7 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
         for language in batch.column("lang").unique().to_pylist():
-            texts = batch.filter(pa.compute.equal(batch.column("lang"), language)).column("text")
+            texts = batch.filter(pc.equal(batch.column("lang"), language)).column("text")
             total = counts.setdefault(language, np.zeros(1 << BIN_BITS, np.int64))
             for part in slices(texts):
                 total += np.bincount(trigrams(part)[0], minlength=1 << BIN_BITS)
@@ -98,7 +98,7 @@ def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Language
     if not languages:
         return LanguageModel([], *[np.empty((0, 0))] * 3, np.empty(0))
     counts = np.zeros((len(languages), 1 << BIN_BITS))
-    row = pa.compute.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy()
+    row = pc.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy()
     counts[row, rows["bin"].to_numpy()] = rows["n"].to_numpy()
     counts[:, 0] = 0
     share = (counts + 0.05) / (counts + 0.05).sum(axis=1, keepdims=True)
