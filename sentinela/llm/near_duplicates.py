@@ -7,9 +7,9 @@
    bucket's hub (the best connected member) and with its neighbours in two orders
    that keep alike signatures together. A pair is a link if the full sets reach the
    similarity, and linked classes form components.
-4. Classes that are not in the component of their bucket's hub are then compared with
-   more neighbours of other components. So small buckets are resolved in full, and
-   large ones cost a bounded number of pairs per member.
+4. In buckets whose members are still in several components, every pair from different
+   components is checked: small buckets pair by pair, large ones in blocks of bounded
+   size that are compared within a task, which passes on one link per member at most.
 
 Everything is dealt out by bucket, class or component; the driver sees no links.
 """
@@ -28,8 +28,9 @@ from sentinela.workspace import new_location
 WORDS = 3
 PERCENT = 85
 BANDS, ROWS = 26, 5
-# Classes on either side, in each of two orders of a bucket, that an unlinked class is compared with.
-NEIGHBOURS = 6
+# Larger buckets are compared in blocks of at most so many sets, and about so many shingles.
+SMALL_BUCKET = 8
+BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 19
 _BLOCK = 1 << 15
 
 
@@ -128,25 +129,101 @@ def shared_buckets(classes: DataFrame) -> DataFrame:
     return stored(rows.drop("members").join(ties.drop("buckets"), "class"), "near-duplicate-buckets")
 
 
-def _neighbours(column: str, steps: range) -> list[Column]:
-    orders = [Window.partitionBy("bucket").orderBy(band, "class") for band in ("band_1", "band_2")]
-    return [F.lag(column, step).over(order) for order in orders for step in steps if step]
-
-
 def first_pairs(buckets: DataFrame) -> DataFrame:
-    """Pairs (a < b): each class with the hub of its bucket and the class before it in both orders."""
+    """Pairs (a < b): each class with the hub of its bucket and the class before it in two orders."""
     hub = F.max_by("class", F.struct("ties", "class")).over(Window.partitionBy("bucket"))
-    return _pairs(buckets.select("class", F.array(hub, *_neighbours("class", range(1, 2))).alias("partners")))
+    before = [F.lag("class").over(Window.partitionBy("bucket").orderBy(band, "class")) for band in ("band_1", "band_2")]
+    return _pairs(buckets.select("class", F.array(hub, *before).alias("partners")))
 
 
-def further_pairs(buckets: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs between components: each class that isn't linked with its bucket's hub yet, with NEIGHBOURS on either side of it in both orders."""
+def open_buckets(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, with their component's root and the bucket's size."""
     rows = buckets.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
-    hub_root = F.max_by("root", F.struct("ties", "class")).over(Window.partitionBy("bucket"))
-    rows = rows.withColumn("member", F.struct("class", "root"))
-    near = F.array(*_neighbours("member", range(-NEIGHBOURS, NEIGHBOURS + 1)))
-    apart = rows.select("class", "root", hub_root.alias("hub_root"), near.alias("near")).where("root != hub_root")
-    return _pairs(apart.select("class", F.expr("transform(filter(near, x -> x.root != root), x -> x.class)").alias("partners")))
+    mixed = rows.groupBy("bucket").agg(F.count("*").alias("members"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return rows.select("class", "bucket", "root", "ties").join(mixed.select("bucket", "members"), "bucket")
+
+
+def small_bucket_pairs(members: DataFrame) -> DataFrame:
+    """All pairs of different components within each small bucket."""
+    order = Window.partitionBy("bucket").orderBy("class")
+    before = F.array(*(F.lag(F.struct("class", "root"), step).over(order) for step in range(1, SMALL_BUCKET)))
+    rows = members.where(F.col("members") <= SMALL_BUCKET).select("class", "root", before.alias("before"))
+    return _pairs(rows.select("class", F.expr("transform(filter(before, x -> x.root != root), x -> x.class)").alias("partners")))
+
+
+def _blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each class in one block of sets of like size from its largest bucket, those linked with the bucket's hub apart from the others."""
+    home = members.groupBy("class", "root", "ties").agg(F.max(F.struct("members", "bucket"))["bucket"].alias("home"))
+    hub = F.max_by("root", F.struct("ties", "class")).over(Window.partitionBy("home"))
+    home = home.join(classes.select("class", "n_shingles"), "class").withColumn("linked", F.col("root") == hub)
+    order = Window.partitionBy("home", "linked").orderBy("n_shingles", "class").rowsBetween(Window.unboundedPreceding, 0)
+    parts = (F.floor((F.count("*").over(order) - 1) / BLOCK_SETS), F.floor(F.sum("n_shingles").over(order) / BLOCK_SHINGLES))
+    return home.select("class", "root", "n_shingles", F.xxhash64("home", "linked", *parts).alias("block"))
+
+
+def large_bucket_links(members: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Rows (a, b) that connect all classes of different components which large buckets bring together and links join."""
+    members = members.where(F.col("members") > SMALL_BUCKET)
+    blocks = stored(_blocks(members, classes).join(sets, "class"), "near-duplicate-blocks")
+    spans = blocks.groupBy("block").agg(*(f("n_shingles").alias(f"{n}_size") for f, n in ((F.min, "min"), (F.max, "max"))), F.min("root").alias("low_root"), F.max("root").alias("high_root"))
+    places = members.select("class", "bucket").join(blocks.select("class", "block"), "class").select("bucket", "block").distinct()
+    left, right = (places.withColumnRenamed("block", side) for side in ("low", "high"))
+    pairs = left.join(right, "bucket").where("low <= high").select("low", "high").distinct()
+    for side in ("low", "high"):
+        pairs = pairs.join(spans.select(F.col("block").alias(side), F.struct(*spans.columns[1:]).alias(f"{side}_span")), side)
+    low, high = F.col("low_span"), F.col("high_span")
+    alike = (low["max_size"] * 100 >= high["min_size"] * percent) & (high["max_size"] * 100 >= low["min_size"] * percent)
+    apart = F.least(low["low_root"], high["low_root"]) < F.greatest(low["high_root"], high["high_root"])
+    pairs = pairs.where(alike & apart).select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("block"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        return _linked_in_blocks(group, percent)
+
+    rows = pairs.join(blocks.select("block", "class", "root", "items"), "block")
+    return rows.groupBy("low", "high").applyInArrow(compare, "a bigint, b bigint")
+
+
+def _common_sizes(sets: Words, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sizes of the intersections of all left sets with all right ones."""
+    owner = np.repeat(np.arange(len(sets.offsets) - 1), np.diff(sets.offsets))
+    order = np.argsort(sets.hashes, kind="stable")
+    owner, values = owner[order], sets.hashes[order]
+    term = np.cumsum(np.diff(values, prepend=values[:1]) != 0)
+    sides = [np.full(len(sets.offsets) - 1, -1) for _ in range(2)]
+    for side, chosen in zip(sides, (left, right)):
+        side[chosen] = np.arange(len(chosen))
+    seen = [np.bincount(term[side[owner] >= 0], minlength=term[-1] + 1) > 0 for side in sides]
+    shared = seen[0] & seen[1]
+    owner, term = owner[shared[term]], (np.cumsum(shared) - 1)[term[shared[term]]]
+    both = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(shared.sum()), 4096):
+        part = slice(*np.searchsorted(term, (start, start + 4096)))
+        marks = [np.zeros((len(chosen), 4096), np.float32) for chosen in (left, right)]
+        for side, mark in zip(sides, marks):
+            own = side[owner[part]] >= 0
+            mark[side[owner[part]][own], term[part][own] - start] = 1
+        both += marks[0] @ marks[1].T
+    return both.astype(np.int64)
+
+
+def _linked_in_blocks(group: pa.Table, percent: int) -> pa.Table:
+    """Connect each class of a pair of blocks with the smallest class that links between different components reach."""
+    items = pa.concat_arrays(group["items"].chunks)
+    sets = Words(items.flatten().to_numpy(), np.concatenate(([0], np.cumsum(items.value_lengths().to_numpy()))))
+    classes, roots, blocks = (group[name].to_numpy() for name in ("class", "root", "block"))
+    left, right = (np.flatnonzero(blocks == group[side][0].as_py()) for side in ("low", "high"))
+    both, sizes = _common_sizes(sets, left, right), np.diff(sets.offsets)
+    links = (both * 100 >= (sizes[left][:, None] + sizes[right] - both) * percent) & (roots[left][:, None] != roots[right])
+    a, b = (side[places] for side, places in zip((left, right), np.nonzero(links)))
+    reached, before = np.arange(len(classes)), None
+    while before is None or (reached != before).any():
+        before = reached.copy()
+        least = np.minimum(reached[a], reached[b])
+        np.minimum.at(reached, a, least)
+        np.minimum.at(reached, b, least)
+        reached = reached[reached]
+    joined = reached != np.arange(len(classes))
+    return pa.table({"a": classes[joined], "b": classes[reached[joined]]})
 
 
 def _pairs(rows: DataFrame) -> DataFrame:
@@ -213,8 +290,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["first_id"]), "left_semi")
     sets = stored(texts.select(shingle_set("text", words).alias("set")).select("set.*"), "near-duplicate-sets").dropDuplicates(["class"])
     found = stored(links(first_pairs(buckets), classes, sets, percent), "near-duplicate-links")
-    more = links(further_pairs(buckets, connected(found)), classes, sets, percent)
-    roots = connected(found.unionByName(more))
+    members = stored(open_buckets(buckets, connected(found)), "near-duplicate-members")
+    more = links(small_bucket_pairs(members), classes, sets, percent)
+    roots = connected(found.unionByName(more).unionByName(large_bucket_links(members, classes, sets, percent)))
     rooted = classes.select("class", "first_id").join(roots.withColumnRenamed("node", "class"), "class", "left")
     rooted = rooted.select("class", "first_id", F.coalesce("root", "class").alias("group_key"))
     smallest = rooted.groupBy("group_key").agg(F.min("first_id").alias("component_id"))

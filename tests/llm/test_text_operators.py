@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -73,6 +74,24 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_blocks_find_the_components_that_all_pairs_do():
+    rng = random.Random(5)
+    sets = [sorted(set(range(i % 3 * 1000, i % 3 * 1000 + 60)) - set(rng.sample(range(3000), 150)) | {9000 + i}) for i in range(90)]
+    blocks = [i % 2 for i in range(90)]
+    rows = {"low": [0] * 90, "high": [1] * 90, "block": blocks, "class": [*range(90)], "root": [*range(90)], "items": sets}
+    found = near_duplicates._linked_in_blocks(pa.table(rows), 85)
+    pairs = {(a, b) for a in range(0, 90, 2) for b in range(1, 90, 2) if 100 * len({*sets[a]} & {*sets[b]}) >= 85 * len({*sets[a]} | {*sets[b]})}
+
+    def groups(links):
+        group = list(range(90))
+        for _ in group:
+            for a, b in links:
+                group[a] = group[b] = min(group[a], group[b])
+        return group
+
+    assert pairs and groups(pairs) == groups(zip(found["a"].to_pylist(), found["b"].to_pylist()))
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicate_groups(table(spark, [])).count() == 0
 
@@ -162,8 +181,6 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
 
 
 def test_common_subsequence_matches_plain_dynamic_programming():
-    import pyarrow as pa
-
     for seed in range(20):
         a, b = sentence(seed, 20).split(), sentence(seed + 100, 30).split()
         best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
