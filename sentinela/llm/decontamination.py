@@ -194,10 +194,17 @@ def _leaks(column: pa.Array, bench: Benchmark) -> pa.Array:
     latent = _passages(_sums(bench.space[terms[useful]], halves[useful], firsts[-1]), firsts)
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     found: list[dict[int, float]] = [{} for _ in range(len(column))]
+    wanted, last = [item.tolist() for item in bench.items], -1
     for passage, item in zip(*np.nonzero(latent @ bench.vectors.T >= COSINE)):
-        text = int(np.searchsorted(firsts, passage, "right")) - 1
-        begin = words.offsets[text] + (passage - firsts[text]) * bench.half
-        share = _leak(bench, item, words.hashes[begin : min(begin + 2 * bench.half, words.offsets[text + 1])])
+        if passage != last:
+            last, text = passage, int(np.searchsorted(firsts, passage, "right")) - 1
+            begin = words.offsets[text] + (passage - firsts[text]) * bench.half
+            stretch = words.hashes[begin : min(begin + 2 * bench.half, words.offsets[text + 1])]
+            held = set(stretch.tolist())
+        # No common subsequence is longer than the number of the item's words that occur at all.
+        if sum(map(held.__contains__, wanted[item])) < OVERLAP_WITH_ANSWER * len(wanted[item]):
+            continue
+        share = _leak(bench, item, stretch)
         if share > found[text].get(item, 0):
             found[text][item] = share
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("overlap", pa.float64())]))
