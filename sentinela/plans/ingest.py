@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sentinela.operators import keyed as K
 from sentinela.operators import lines as L
@@ -141,7 +142,9 @@ def run_ingest(
     run = IngestRun(events=f"{location}/events", quarantine=f"{location}/staged/kind=quarantine",
                     versions=f"{location}/staged/kind=version")
     staged_pieces(post_lines, lang).write.mode("errorifexists").partitionBy("kind").parquet(f"{location}/staged")
-    versions = spark.read.schema(EVENT_READ_SCHEMA).parquet(run.versions)
+    # A run without accepted posts has no folder of versions, so the whole staged table is read by kind.
+    staged = spark.read.schema(T.StructType([*EVENT_READ_SCHEMA.fields, T.StructField("kind", T.StringType())])).parquet(f"{location}/staged")
+    versions = staged.where(F.col("kind") == "version").drop("kind")
     write_event_snapshot(merge_versions(stored, versions), run.events)
     return run
 

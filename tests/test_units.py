@@ -14,6 +14,7 @@ from sentinela.operators import geo
 from sentinela.operators import keyed as K
 from sentinela.operators import posts as PO
 from sentinela.operators import reports as R
+from sentinela.plans import ingest
 from sentinela.schemas import CATEGORIES_SCHEMA, EVENT_READ_SCHEMA, GAZETTEER_SCHEMA, POST_LINES_SCHEMA
 
 # Texts, expected phrase, entities and the compatible capture ('' = none).
@@ -286,3 +287,20 @@ def test_sketches_within_their_bounds(spark, sf001):
         for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i + 1 for i, x in enumerate(v) if x == got]
             assert ranks and min(abs(k - q * len(v)) for k in ranks) <= tol + 1
+
+
+def test_ingest_without_accepted_posts_keeps_the_table(spark, tmp_path):
+    stored = event_rows(spark, [ev(1), ev(2)])
+    # Made-up relay lines: a notice and a post in another language.
+    notice, foreign = '{"limit": {"track": 1}}', json.dumps({"id": 9, "lang": "en"})
+    lines = spark.createDataFrame([(notice, None), (foreign, None)], "value string, received_at timestamp")
+    run = ingest.run_ingest(spark, lines, "pt", stored, f"{tmp_path}/run")
+    assert sorted(r.source_id for r in spark.read.parquet(run.events).collect()) == [1, 2]
+
+
+def test_large_dictionary_is_matched_in_place(spark):
+    words = ",".join(f"word{i}" for i in range(19_000))
+    categories = spark.createDataFrame([("many", words), ("one", "tiros")], "category_name string, keywords string")
+    events = event_rows(spark, [ev(1, event_desc="word18999 aqui"), ev(2, event_desc="tiros word5"), ev(3, event_desc="nada", category_name="old")])
+    found = {r.source_id: r.category_name for r in C.categorize_events(events, categories).collect()}
+    assert found == {1: "many", 2: "one", 3: "old"}
