@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.compute import equal, list_value_length
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,10 +30,11 @@ from sentinela.llm.textarrays import sliced
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # Distinct pre-tokens that a task remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _JOINED = 500
+_SLICE = 1 << 19
 
 
 def read_model(spark: SparkSession, path: str | None = None) -> bytes:
@@ -152,7 +154,7 @@ def encode_pieces(text: Column | str, model: bytes) -> Column:
             ids, parity = _encoder(model).encode(texts.to_pylist())
             return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(parity)], ["ids", "parity"])
 
-        return sliced(part, column, kind, limit=1 << 20)
+        return sliced(part, column, kind, limit=_SLICE)
 
     return encoded(text)
 
@@ -174,7 +176,7 @@ def _decoded(lists: pa.ListArray, model: bytes) -> pa.Array:
     ends = np.cumsum(sizes)
     source = np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(places[ids] - (ends - sizes), sizes)
     joined = data[source]
-    counts = pa.compute.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
+    counts = list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
     edges = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(counts)))]
     texts = (joined[a + (b > a and joined[a] == 32) : b].tobytes().decode("utf-8", "replace") for a, b in zip(edges[:-1], edges[1:]))
     return pa.array(texts, pa.string())
@@ -193,10 +195,21 @@ def decode_pieces(ids: Column | str, model: bytes) -> Column:
 
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """Per document: doc_id, ids, n_tokens, parity, and whether decoding the ids gives the text back."""
-    encoded = docs.select("doc_id", "text", encode_pieces("text", model).alias("found"))
-    rows = encoded.select("doc_id", "text", "found.ids", "found.parity").withColumn("decoded", decode_pieces("ids", model))
-    back = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return rows.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "parity", back.alias("round_trip"))
+    kind = pa.struct([("ids", pa.list_(pa.int32())), ("parity", pa.bool_()), ("round_trip", pa.bool_())])
+
+    # Both ways in one function, so that a task needs one Python worker and decoded texts stay in it.
+    @F.arrow_udf(T.StructType().add("ids", T.ArrayType(T.IntegerType())).add("parity", "boolean").add("round_trip", "boolean"))
+    def checked(column: pa.Array) -> pa.Array:
+        def part(texts: pa.Array) -> pa.Array:
+            found, parity = _encoder(model).encode(texts.to_pylist())
+            ids = pa.array(found, pa.list_(pa.int32()))
+            back = equal(_decoded(ids, model), texts.cast(pa.string()).fill_null(""))
+            return pa.StructArray.from_arrays([ids, pa.array(parity, pa.bool_()), back], [f.name for f in kind])
+
+        return sliced(part, column, kind, limit=_SLICE)
+
+    rows = docs.select("doc_id", checked("text").alias("found"))
+    return rows.select("doc_id", "found.ids", F.size("found.ids").cast("long").alias("n_tokens"), "found.parity", "found.round_trip")
 
 
 def piece_report(spark: SparkSession, sf_dir: str) -> DataFrame:
