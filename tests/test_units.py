@@ -16,6 +16,8 @@ from sentinela.operators import posts as PO
 from sentinela.operators import reports as R
 from sentinela.plans import ingest
 from sentinela.schemas import CATEGORIES_SCHEMA, EVENT_READ_SCHEMA, GAZETTEER_SCHEMA, POST_LINES_SCHEMA
+from sentinela.streaming import jobs
+from sentinela.streaming.store import VersionStore
 
 # Texts, expected phrase, entities and the compatible capture ('' = none).
 PLACE_CASES = [
@@ -304,3 +306,12 @@ def test_large_dictionary_is_matched_in_place(spark):
     events = event_rows(spark, [ev(1, event_desc="word18999 aqui"), ev(2, event_desc="tiros word5"), ev(3, event_desc="nada", category_name="old")])
     found = {r.source_id: r.category_name for r in C.categorize_events(events, categories).collect()}
     assert found == {1: "many", 2: "one", 3: "old"}
+
+
+def test_daily_counts_start_from_an_empty_table(spark, tmp_path):
+    event_rows(spark, []).write.parquet(f"{tmp_path}/events")
+    store = VersionStore(spark, f"{tmp_path}/table", f"{tmp_path}/events").initialise()
+    new = ev(1, country="Brazil", category_name="tiros", timestamp_ms=1_709_302_560_202, location_level=3)
+    store.append(event_rows(spark, [new]), store.ingest_dir, 0)
+    jobs.start_daily_counts(store, f"{tmp_path}/daily", f"{tmp_path}/ck", available_now=True).awaitTermination()
+    assert [tuple(r) for r in jobs.latest_totals(spark, f"{tmp_path}/daily").collect()] == [(1, "2024-03-01", "tiros")]
