@@ -152,8 +152,14 @@ def small_bucket_pairs(members: DataFrame) -> DataFrame:
 
 
 def _blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Each class in one block of sets of like size from its largest bucket, those linked with the bucket's hub apart from the others."""
-    home = members.groupBy("class", "root", "ties").agg(F.max(F.struct("members", "bucket"))["bucket"].alias("home"))
+    """Each class in one block of sets of like size from its home, those linked with the home's hub apart from the others.
+
+    A class's home is its largest bucket, or the largest one that the members of that
+    bucket are in: smaller buckets join it, so that few blocks hold many sets each.
+    """
+    largest = members.groupBy("class", "root", "ties").agg(F.max(F.struct("members", "bucket")).alias("largest"))
+    above = members.select("class", "bucket").join(largest.select("class", "largest"), "class").groupBy("bucket").agg(F.max("largest")["bucket"].alias("home"))
+    home = largest.join(above, F.col("largest.bucket") == F.col("bucket")).select("class", "root", "ties", "home")
     hub = F.max_by("root", F.struct("ties", "class")).over(Window.partitionBy("home"))
     home = home.join(classes.select("class", "n_shingles"), "class").withColumn("linked", F.col("root") == hub)
     order = Window.partitionBy("home", "linked").orderBy("n_shingles", "class").rowsBetween(Window.unboundedPreceding, 0)
