@@ -28,7 +28,7 @@ from sentinela.operators.categories import Dictionary
 from sentinela.operators.geo import Gazetteer
 from sentinela.plans.places import _ENTITIES_CTE, _GAZETTEER_CTE, _KEYWORDS_CTE, _LEVEL_SQL, _OUTCOME_SQL
 from sentinela.functions.text import TOKEN_PATTERN
-from sentinela.schemas import EVENT_COLUMNS, EVENT_READ_SCHEMA
+from sentinela.schemas import EVENT_COLUMNS, EVENT_KEY, EVENT_READ_SCHEMA
 from sentinela.sources.tables import (
     read_categories,
     read_event_snapshot,
@@ -135,16 +135,20 @@ def enrich_until_drained(spark: SparkSession, base: str, round_size: int = 100)
 
 
 def recategorize_all_events(spark: SparkSession, base: str) -> DataFrame:
-    """Write the table recategorised with the current dictionary; return old and new categories."""
-    events = read_events(spark, base)
-    dictionary = Dictionary(read_categories(spark, base))
-    compared = C.recategorize_all_events(events, dictionary)
-    table = events.join(compared.select("source_type", "source_id", "new_category"), ["source_type", "source_id"])
-    recategorised = table.select(
-        *[F.col("new_category").alias(c) if c == "category_name" else F.col(c) for c in EVENT_COLUMNS]
+    """Write the table recategorised with the current dictionary; return old and new categories.
+
+    Each row is evaluated once: the snapshot also holds the old category, and the result is read from it.
+    """
+    found = C.with_new_category(read_events(spark, base), read_categories(spark, base))
+    renamed = found.withColumnsRenamed({"category_name": "old_category", "_new_category": "category_name"})
+    location = write_event_snapshot(renamed, new_location(spark, "recategorize"), extra=("old_category",))
+    written = spark.read.schema("source_type string, source_id bigint, old_category string, category_name string").parquet(location)
+    return written.select(
+        *EVENT_KEY,
+        "old_category",
+        F.col("category_name").alias("new_category"),
+        (~F.col("old_category").eqNullSafe(F.col("category_name"))).alias("changed"),
     )
-    write_event_snapshot(recategorised, new_location(spark, "recategorize"))
-    return compared
 
 
 ENRICH_PENDING_EVENTS_SQL = f"""

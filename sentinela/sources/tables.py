@@ -48,12 +48,12 @@ def read_events(
 def write_event_snapshot(events: DataFrame, path: str, extra: tuple[str, ...] = ()) -> str:
     """Write event rows (19 columns plus `extra`) as a new snapshot partitioned by UTC day.
 
-    Rows are range-partitioned on (day, source_id) before the write, so each task
-    writes one or two day folders instead of one file per day it happens to
-    hold, and a day with many events is still split over several tasks.
+    Rows are rebalanced by day before the write: a task writes whole days rather than
+    a piece of each, and adaptive execution splits a day with many events over several
+    tasks. Unlike range partitioning this takes no sample, so each row is evaluated once.
     """
     rows = events.select(*EVENT_COLUMNS, *extra).withColumn(EVENT_DAY, event_date(F.col("timestamp_ms")))
-    clustered = rows.repartitionByRange(F.col(EVENT_DAY), F.col("source_id"))
+    clustered = rows.hint("rebalance", F.col(EVENT_DAY))
     clustered.write.mode("errorifexists").partitionBy(EVENT_DAY).parquet(path)
     return path
 
