@@ -12,6 +12,8 @@ struct selection), so it pipelines inside one scan stage with no shuffle.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -222,6 +224,10 @@ def event_versions(post_lines: DataFrame, lang: str | None, source_type: str = S
     return posts_to_events(unwrap_reposts(filter_language(posts(post_lines), lang)), source_type)
 
 
+# White space between the words of a term.
+_SPACES = r"[ \t\n\x0B\f\r]+"
+
+
 def _term_rows(categories: DataFrame) -> DataFrame:
     """Distinct tracked terms: every keyword, trimmed and lower-cased, empties dropped."""
     return (
@@ -237,7 +243,7 @@ def tracked_terms(categories: DataFrame, max_terms: int = 100_000) -> list[tuple
     terms = _term_rows(categories).limit(max_terms + 1).collect()
     if len(terms) > max_terms:
         return None
-    return sorted({tuple(r.term.split()) for r in terms if r.term.split()})
+    return sorted({tuple(re.split(_SPACES, r.term)) for r in terms})
 
 
 def _post_tokens(post: Column) -> Column:
@@ -252,8 +258,9 @@ def track_keywords(posts_df: DataFrame, categories: DataFrame, max_inline_terms:
     """Posts mentioning a tracked term: every word of the term is a token of the text
     or of the reposted text, ignoring case.
 
-    A bounded term list is shipped inside the plan and checked per row. A larger
-    one is matched exactly by joining each post's distinct tokens to the terms'
+    A bounded term list is shipped inside the plan. A post's tokens are first reduced
+    to the terms' words by a hashed set, and only posts that hold any are tested. A
+    larger list is matched exactly by joining each distinct set of tokens to the terms'
     words and keeping the posts that hold every word of some term.
     """
     terms = tracked_terms(categories, max_inline_terms)
@@ -262,21 +269,27 @@ def track_keywords(posts_df: DataFrame, categories: DataFrame, max_inline_terms:
         if not terms:
             return posts_df.where(F.lit(False))
         term_array = F.array(*[F.array(*[F.lit(w) for w in term]) for term in terms])
-        hit = F.exists(term_array, lambda term: F.forall(term, lambda w: F.array_contains(toks, w)))
-        return posts_df.where(hit)
-    numbered = posts_df.withColumn("_piece", F.monotonically_increasing_id())
+        known = F.filter(toks, lambda t: t.isin(sorted({w for term in terms for w in term})))
+
+        def holds_a_term(words: Column) -> Column:
+            return (F.size(words) > 0) & F.exists(term_array, lambda term: F.forall(term, lambda w: F.array_contains(words, w)))
+
+        # An array of one, so that the words are computed once for all terms.
+        return posts_df.where(F.exists(F.array(known), holds_a_term))
+    # Posts with the same tokens match alike, so their digest serves as the key.
+    keyed = posts_df.withColumn("_tokens", F.sha2(F.array_join(toks, " "), 256))
     words = (
         _term_rows(categories)
-        .select("term", F.array_distinct(F.split(F.col("term"), r"\s+")).alias("_words"))
+        .select("term", F.array_distinct(F.split(F.col("term"), _SPACES)).alias("_words"))
         .select("term", F.size("_words").alias("_n"), F.explode("_words").alias("_word"))
     )
-    post_words = numbered.select("_piece", F.explode(toks).alias("_word"))
+    post_words = keyed.select("_tokens", F.explode(toks).alias("_word")).distinct()
     complete = (
         post_words.join(words, on="_word")
-        .groupBy("_piece", "term", "_n")
+        .groupBy("_tokens", "term", "_n")
         .agg(F.count(F.lit(1)).alias("_hits"))
         .where(F.col("_hits") == F.col("_n"))
-        .select("_piece")
+        .select("_tokens")
         .distinct()
     )
-    return numbered.join(complete, on="_piece", how="left_semi").drop("_piece")
+    return keyed.join(complete, on="_tokens", how="left_semi").drop("_tokens")

@@ -153,3 +153,18 @@ def test_track_keywords_join_path_equals_inline_path(spark, sf001):
     inline = PO.track_keywords(PO.posts(lines), cats).select("post.id").collect()
     joined = PO.track_keywords(PO.posts(lines), cats, max_inline_terms=1).select("post.id").collect()
     assert sorted(inline) == sorted(joined) and inline
+
+
+def test_terms_of_several_words_match_alike_at_any_list_size(spark):
+    from sentinela.operators import posts as PO
+
+    kind = "id int, post struct<text: string, retweeted_status: struct<text: string>>"
+    # Posts made up for this test; a no-break space is part of a term's word and never of a token.
+    texts = ["Falta de LUZ", "luz falta de novo", "falta luz", None, "", "rua alagada", "falta de luz", "sem agua"]
+    rows = [(i, (text, None)) for i, text in enumerate(texts)] + [(8, ("veja", ("Rua alagada hoje",)))]
+    posts = spark.createDataFrame(rows, kind)
+    terms = spark.createDataFrame([("a", " falta \t de luz,,sem\u00a0agua"), ("b", "ALAGADA"), ("c", None)], "category_name string, keywords string")
+    for largest in (100, 1):
+        found = PO.track_keywords(posts, terms, max_inline_terms=largest)
+        assert found.columns == posts.columns
+        assert sorted(r.id for r in found.collect()) == [0, 1, 5, 6, 8]
