@@ -4,7 +4,9 @@ Documents are cut into overlapping passages, weighted by TF-IDF over the benchma
 words. A randomised singular value decomposition of all passages, started from the
 benchmark's own vectors, gives a latent space in which words that keep the same company
 lie close. Passages near a benchmark item by cosine are candidates, which paraphrases
-also are. A candidate is a leak if its words share a long enough common subsequence
+also are. The space keeps all directions of the items themselves, so no item is further
+from a passage than by its plain TF-IDF cosine, and word-for-word copies are looked up
+by their first words besides. A candidate is a leak if its words share a long enough common subsequence
 with the item, or a shorter one that includes the item's answer.
 
 Tasks add up word counts and sketches of fixed size; no passage leaves its task.
@@ -22,17 +24,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sentinela.llm.textarrays import Words, column_words, sliced, slices
+from sentinela.llm.textarrays import Words, column_words, shingles, sliced, slices
 
-RANK = 256
 COSINE = 0.3
 # Shares of an item's words in the common subsequence that make a leak: alone, or with the answer.
 OVERLAP, OVERLAP_WITH_ANSWER = 0.75, 0.5
 # Words in more than this share of the half passages don't take part in the search, but for each item's rarest.
 COMMON, RAREST = 0.05, 8
 LEAST_WORDS = 8
-# Larger benchmarks are searched for in blocks of so many items.
-ITEMS = 2000
+# A block holds so many items at most, the longest with no more than twice the words of the shortest.
+ITEMS = 200
+# Latent directions beyond those of the items, as a share of the number of items.
+BEYOND = 0.28
+# So many items are searched for in one pass over the documents.
+PASS_ITEMS = 1000
 _SLICE = 1 << 20
 
 
@@ -59,8 +64,8 @@ class Benchmark:
         return known[hits], halves[text] + (hits - words.offsets[text]) // self.half, halves
 
 
-def read_benchmark(rows: list, columns: tuple[str, str, str | None]) -> Benchmark | None:
-    """Items of at least LEAST_WORDS words; the answer is a column or else the item's last sentence."""
+def read_benchmark(rows: list, columns: tuple[str, str, str | None]) -> list[Benchmark]:
+    """Blocks of items of at least LEAST_WORDS words; the answer is a column or else the item's last sentence."""
     key, text, answer = columns
     rows = [row for row in rows if row[text]]
     items = column_words(pa.array([row[text] for row in rows], pa.string()))
@@ -70,12 +75,19 @@ def read_benchmark(rows: list, columns: tuple[str, str, str | None]) -> Benchmar
     def cut(words: Words, i: int) -> np.ndarray:
         return words.hashes[words.offsets[i] : words.offsets[i + 1]]
 
-    kept = [i for i in range(len(rows)) if len(cut(items, i)) >= LEAST_WORDS]
-    if not kept:
-        return None
-    words = [cut(items, i) for i in kept]
-    empty = np.empty((0, 0), np.float32)
-    return Benchmark([rows[i][key] for i in kept], words, [cut(answers, i) for i in kept], np.unique(np.concatenate(words)), max(map(len, words)), np.empty(0), empty, empty)
+    sizes = np.diff(items.offsets)
+    blocks: list[list[int]] = []
+    for i in np.argsort(sizes, kind="stable").tolist():
+        if sizes[i] < LEAST_WORDS:
+            continue
+        if not blocks or len(blocks[-1]) == ITEMS or sizes[i] > 2 * sizes[blocks[-1][0]]:
+            blocks.append([])
+        blocks[-1].append(i)
+    empty, found = np.empty((0, 0), np.float32), []
+    for kept in blocks:
+        words = [cut(items, i) for i in kept]
+        found.append(Benchmark([rows[i][key] for i in kept], words, [cut(answers, i) for i in kept], np.unique(np.concatenate(words)), len(words[-1]), np.empty(0), empty, empty))
+    return found
 
 
 def _sums(rows: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
@@ -87,67 +99,87 @@ def _sums(rows: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def _learn_weights(docs: DataFrame, bench: Benchmark) -> None:
-    """Inverse frequencies of the words over all half passages."""
+def _learn_weights(docs: DataFrame, benches: list[Benchmark]) -> None:
+    """Inverse frequencies of each block's words over all half passages."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(bench.words) + 1, np.int64)
+        totals = [np.zeros(len(bench.words) + 1, np.int64) for bench in benches]
         for batch in batches:
             for part in slices(batch.column(0), _SLICE):
-                terms, halves, firsts = bench.places(column_words(part))
-                total[:-1] += np.bincount(np.unique(halves * len(bench.words) + terms) % len(bench.words), minlength=len(bench.words))
-                total[-1] += firsts[-1]
+                words = column_words(part)
+                for bench, total in zip(benches, totals):
+                    terms, halves, firsts = bench.places(words)
+                    total[:-1] += np.bincount(np.unique(halves * len(bench.words) + terms) % len(bench.words), minlength=len(bench.words))
+                    total[-1] += firsts[-1]
+        total = np.concatenate(totals)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["word", "n"])
 
     rows = docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(len(bench.words) + 1)
-    counts[rows["word"].to_numpy()] = rows["n"].to_numpy()
-    share = counts[:-1] / max(counts[-1], 1)
-    searched = share <= COMMON
-    for item in bench.items:
-        terms = np.unique(np.searchsorted(bench.words, item))
-        searched[terms[np.argsort(share[terms], kind="stable")[:RAREST]]] = True
-    bench.idf = np.where(searched, np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 1, 0).astype(np.float32)
-
-
-def _learn_space(docs: DataFrame, bench: Benchmark) -> None:
-    """Right singular vectors of the passages, from one pass over them."""
-    size = len(bench.words)
-    items = np.zeros((size, len(bench.items)), np.float32)
+    ends = np.cumsum([len(bench.words) + 1 for bench in benches])
+    seen = np.zeros(ends[-1])
+    seen[rows["word"].to_numpy()] = rows["n"].to_numpy()
+    for bench, counts in zip(benches, np.split(seen, ends[:-1])):
+        share = counts[:-1] / max(counts[-1], 1)
+        searched = share <= COMMON
+        for item in bench.items:
+            terms = np.unique(np.searchsorted(bench.words, item))
+            searched[terms[np.argsort(share[terms], kind="stable")[:RAREST]]] = True
+        bench.idf = np.where(searched, np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 1, 0).astype(np.float32)
+
+
+def _item_vectors(bench: Benchmark) -> np.ndarray:
+    """The TF-IDF vectors of the items, one column each."""
+    items = np.zeros((len(bench.words), len(bench.items)), np.float32)
     for i, words in enumerate(bench.items):
         np.add.at(items[:, i], np.searchsorted(bench.words, words), 1)
-    items *= bench.idf[:, None]
-    rng = np.random.default_rng(size)
-    start = items if items.shape[1] <= RANK else items @ rng.standard_normal((items.shape[1], RANK), np.float32)
-    start = start / np.maximum(np.linalg.norm(start, axis=0), 1e-9)
+    return items * bench.idf[:, None]
+
+
+def _unit(columns: np.ndarray) -> np.ndarray:
+    return columns / np.maximum(np.linalg.norm(columns, axis=0), 1e-9)
+
+
+def _directions(columns: np.ndarray) -> np.ndarray:
+    """The left singular vectors that matter, strongest first."""
+    directions, strength, _ = np.linalg.svd(columns, full_matrices=False)
+    return directions[:, : max(1, int((strength > 1e-3 * strength[0]).sum()))]
+
+
+def _learn_space(docs: DataFrame, benches: list[Benchmark]) -> None:
+    """The items' own directions and the strongest right singular vectors of the passages beyond them, from one pass."""
+    starts = [_unit(_item_vectors(bench)) for bench in benches]
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weighted, total = start * bench.idf[:, None], np.zeros(start.shape, np.float32)
+        weighted = [start * bench.idf[:, None] for start, bench in zip(starts, benches)]
+        totals = [np.zeros(start.shape, np.float32) for start in starts]
         for batch in batches:
             for part in slices(batch.column(0), _SLICE // 4):
-                terms, halves, firsts = bench.places(column_words(part))
-                useful = bench.idf[terms] > 0
-                terms, halves = terms[useful], halves[useful]
-                passages = _passages(_sums(weighted[terms], halves, firsts[-1]), firsts)
-                around = passages.copy()
-                around[1:] += passages[:-1]
-                around[firsts[1:-1][firsts[1:-1] < firsts[-1]]] = passages[firsts[1:-1][firsts[1:-1] < firsts[-1]]]
-                order = np.argsort(terms, kind="stable")
-                total += _sums(around[halves[order]], terms[order], size)
-        total *= bench.idf[:, None]
-        used = np.flatnonzero(np.abs(total).ravel() > 0)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total.ravel()[used].astype(np.float64))], ["place", "value"])
+                words = column_words(part)
+                for bench, weights, total in zip(benches, weighted, totals):
+                    terms, halves, firsts = bench.places(words)
+                    useful = bench.idf[terms] > 0
+                    terms, halves = terms[useful], halves[useful]
+                    passages = _passages(_sums(weights[terms], halves, firsts[-1]), firsts)
+                    around = passages.copy()
+                    around[1:] += passages[:-1]
+                    around[firsts[1:-1][firsts[1:-1] < firsts[-1]]] = passages[firsts[1:-1][firsts[1:-1] < firsts[-1]]]
+                    order = np.argsort(terms, kind="stable")
+                    total += _sums(around[halves[order]], terms[order], len(bench.words))
+        total = np.concatenate([(total * bench.idf[:, None]).ravel() for total, bench in zip(totals, benches)])
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used].astype(np.float64))], ["place", "value"])
 
     rows = docs.select("text").mapInArrow(sketch, "place bigint, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
-    seen = np.zeros(start.size, np.float32)
-    seen[rows["place"].to_numpy()] = rows["value"].to_numpy()
-    seen = seen.reshape(start.shape)
-    seen /= np.maximum(np.linalg.norm(seen, axis=0), 1e-9)
-    directions, strength, _ = np.linalg.svd(np.hstack([start, seen]), full_matrices=False)
-    directions = directions[:, : max(1, min(RANK, int((strength > 1e-3 * strength[0]).sum())))]
-    bench.space = (directions * bench.idf[:, None]).astype(np.float32)
-    vectors = items.T @ directions
-    bench.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    ends = np.cumsum([start.size for start in starts])
+    sums = np.zeros(ends[-1], np.float32)
+    sums[rows["place"].to_numpy()] = rows["value"].to_numpy()
+    for bench, start, seen in zip(benches, starts, np.split(sums, ends[:-1])):
+        own = _directions(start)
+        seen = _unit(seen.reshape(start.shape))
+        beyond = _directions(seen - own @ (own.T @ seen))[:, : int(np.ceil(BEYOND * len(bench.items)))]
+        directions = np.linalg.qr(np.hstack([own, beyond]))[0]
+        bench.space = (directions * bench.idf[:, None]).astype(np.float32)
+        bench.vectors = _unit(directions.T @ _item_vectors(bench)).T
 
 
 def _passages(halves: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -187,13 +219,35 @@ def _leak(bench: Benchmark, item: int, words: np.ndarray) -> float:
     return best
 
 
-def _leaks(column: pa.Array, bench: Benchmark) -> pa.Array:
-    words = column_words(column)
+def _first_words(benches: list[Benchmark]) -> dict[int, list[tuple[int, int]]]:
+    """The items, as block and place in it, by the hash of their first LEAST_WORDS words."""
+    found: dict[int, list[tuple[int, int]]] = {}
+    for block, bench in enumerate(benches):
+        for i, item in enumerate(bench.items):
+            start = shingles(Words(item[:LEAST_WORDS], np.array([0, LEAST_WORDS])), LEAST_WORDS).hashes[0]
+            found.setdefault(int(start), []).append((block, i))
+    return found
+
+
+def _add_copies(words: Words, benches: list[Benchmark], starts: dict[int, list[tuple[int, int]]], found: list[dict]) -> None:
+    """Add the items that texts hold word for word."""
+    runs = shingles(words, LEAST_WORDS)
+    wanted = np.sort(np.fromiter(starts, np.uint64, len(starts)))
+    hits = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, runs.hashes), len(wanted) - 1)] == runs.hashes)
+    for hit, text in zip(hits.tolist(), (np.searchsorted(runs.offsets, hits, "right") - 1).tolist()):
+        begin = words.offsets[text] + hit - runs.offsets[text]
+        for block, i in starts[int(runs.hashes[hit])]:
+            item = benches[block].items[i]
+            if np.array_equal(item, words.hashes[begin : min(begin + len(item), words.offsets[text + 1])]):
+                found[text][block, i] = 1.0
+
+
+def _add_altered(words: Words, bench: Benchmark, block: int, found: list[dict]) -> None:
+    """Add the items of a block that are near a passage in the latent space and share enough words with it in order."""
     terms, halves, firsts = bench.places(words)
     useful = bench.idf[terms] > 0
     latent = _passages(_sums(bench.space[terms[useful]], halves[useful], firsts[-1]), firsts)
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    found: list[dict[int, float]] = [{} for _ in range(len(column))]
     wanted, last = [item.tolist() for item in bench.items], -1
     for passage, item in zip(*np.nonzero(latent @ bench.vectors.T >= COSINE)):
         if passage != last:
@@ -201,36 +255,46 @@ def _leaks(column: pa.Array, bench: Benchmark) -> pa.Array:
             begin = words.offsets[text] + (passage - firsts[text]) * bench.half
             stretch = words.hashes[begin : min(begin + 2 * bench.half, words.offsets[text + 1])]
             held = set(stretch.tolist())
+        if found[text].get((block, item)) == 1:
+            continue
         # No common subsequence is longer than the number of the item's words that occur at all.
         if sum(map(held.__contains__, wanted[item])) < OVERLAP_WITH_ANSWER * len(wanted[item]):
             continue
         share = _leak(bench, item, stretch)
-        if share > found[text].get(item, 0):
-            found[text][item] = share
-    kind = pa.list_(pa.struct([("item_id", pa.int64()), ("overlap", pa.float64())]))
-    return pa.array([[{"item_id": bench.ids[i], "overlap": share} for i, share in sorted(leaks.items())] for leaks in found], kind)
+        if share > found[text].get((block, item), 0):
+            found[text][block, int(item)] = share
 
 
-def leaks_in(text: Column | str, bench: Benchmark) -> Column:
+def leaks_in(text: Column | str, benches: list[Benchmark]) -> Column:
     """The benchmark items that a text gives away, as an array of item_id and overlap; empty for null and empty texts."""
     kind = T.ArrayType(T.StructType().add("item_id", "long").add("overlap", "double"))
+    arrow_kind = pa.list_(pa.struct([("item_id", pa.int64()), ("overlap", pa.float64())]))
+    starts = _first_words(benches)
+
+    def search(part: pa.Array) -> pa.Array:
+        words = column_words(part)
+        found: list[dict[tuple[int, int], float]] = [{} for _ in range(len(part))]
+        _add_copies(words, benches, starts, found)
+        for block, bench in enumerate(benches):
+            _add_altered(words, bench, block, found)
+        return pa.array([[{"item_id": benches[block].ids[i], "overlap": share} for (block, i), share in sorted(leaks.items())] for leaks in found], arrow_kind)
 
     @F.arrow_udf(kind)
     def searched(column: pa.Array) -> pa.Array:
-        return sliced(lambda part: _leaks(part, bench), column, pa.list_(pa.struct([("item_id", pa.int64()), ("overlap", pa.float64())])), limit=_SLICE // 4)
+        return sliced(search, column, arrow_kind, limit=_SLICE // 4)
 
     return searched(text)
 
 
-def learned_benchmarks(docs: DataFrame, benchmark: DataFrame, answer: str | None = None) -> Iterator[Benchmark]:
-    """The benchmark (item_id, text and perhaps a column of answers) in blocks, each with weights and a latent space learned from docs."""
+def learned_benchmarks(docs: DataFrame, benchmark: DataFrame, answer: str | None = None) -> Iterator[list[Benchmark]]:
+    """The benchmark (item_id, text and perhaps a column of answers) in blocks, several for each pass, with weights and latent spaces learned from docs."""
     columns = ["item_id", "text", *([answer] if answer else [])]
-    rows = benchmark.select(*columns).dropDuplicates(["text"]).orderBy("item_id", "text").toLocalIterator()
-    while block := list(islice(rows, ITEMS)):
-        if bench := read_benchmark(block, ("item_id", "text", answer)):
-            _learn_weights(docs, bench)
-            _learn_space(docs, bench)
-            yield bench
+    rows = benchmark.select(*columns).dropDuplicates(["text"]).orderBy(F.length("text"), "item_id", "text").toLocalIterator()
+    while part := list(islice(rows, PASS_ITEMS)):
+        if benches := read_benchmark(part, ("item_id", "text", answer)):
+            _learn_weights(docs, benches)
+            _learn_space(docs, benches)
+            yield benches
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, answer: str | None = None) -> DataFrame:
@@ -242,8 +306,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, answer: str | None = None)
     """
     kind = T.StructType().add("doc_id", docs.schema["doc_id"].dataType).add("item_id", "long").add("overlap", "double")
     found = docs.sparkSession.createDataFrame([], kind)
-    for bench in learned_benchmarks(docs, benchmark, answer):
-        leaks = docs.select("doc_id", F.explode(leaks_in("text", bench)).alias("leak"))
+    for benches in learned_benchmarks(docs, benchmark, answer):
+        leaks = docs.select("doc_id", F.explode(leaks_in("text", benches)).alias("leak"))
         found = found.unionByName(leaks.select("doc_id", "leak.*"))
     return found
 
@@ -251,8 +315,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, answer: str | None = None)
 def without_leaks(docs: DataFrame, benchmark: DataFrame, answer: str | None = None) -> DataFrame:
     """The documents, with all their columns, that hold no benchmark item."""
     kept = docs
-    for bench in learned_benchmarks(docs, benchmark, answer):
-        kept = kept.where(F.size(leaks_in("text", bench)) == 0)
+    for benches in learned_benchmarks(docs, benchmark, answer):
+        kept = kept.where(F.size(leaks_in("text", benches)) == 0)
     return kept
 
 

@@ -180,6 +180,18 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_all_copies_are_found_whatever_the_size_of_the_benchmark(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghij", k=4)) for _ in range(4000)]
+    texts = [rng.choices(words, k=400) for _ in range(250)]
+    items = [texts[i // 8][i % 8 * 50 : i % 8 * 50 + 10 + i % 30] for i in range(2000)]
+    for i in range(0, 2000, 2):  # every other copy differs in one of its first words
+        items[i] = [*items[i][:3], "other", *items[i][4:]]
+    benchmark = spark.createDataFrame([*enumerate(map(" ".join, items)), (2000, " ".join(texts[7]))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(table(spark, map(" ".join, texts)), benchmark).collect()}
+    assert found == {(i // 8, i) for i in range(2000)} | {(7, 2000)}
+
+
 def test_common_subsequence_matches_plain_dynamic_programming():
     for seed in range(20):
         a, b = sentence(seed, 20).split(), sentence(seed + 100, 30).split()
