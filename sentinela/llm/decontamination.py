@@ -9,6 +9,7 @@ from a passage than by its plain TF-IDF cosine, and word-for-word copies are loo
 by their first words besides. A candidate is a leak if its words share a long enough common subsequence
 with the item, or a shorter one that includes the item's answer.
 
+Texts and items are compared in lower case, in every alphabet that has one.
 Tasks add up word counts and sketches of fixed size; no passage leaves its task.
 """
 
@@ -114,7 +115,7 @@ def _learn_weights(docs: DataFrame, benches: list[Benchmark]) -> None:
         total = np.concatenate(totals)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["word", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    rows = docs.select(F.lower("text")).mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
     ends = np.cumsum([len(bench.words) + 1 for bench in benches])
     seen = np.zeros(ends[-1])
     seen[rows["word"].to_numpy()] = rows["n"].to_numpy()
@@ -169,7 +170,7 @@ def _learn_space(docs: DataFrame, benches: list[Benchmark]) -> None:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used].astype(np.float64))], ["place", "value"])
 
-    rows = docs.select("text").mapInArrow(sketch, "place bigint, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    rows = docs.select(F.lower("text")).mapInArrow(sketch, "place bigint, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
     ends = np.cumsum([start.size for start in starts])
     sums = np.zeros(ends[-1], np.float32)
     sums[rows["place"].to_numpy()] = rows["value"].to_numpy()
@@ -283,12 +284,12 @@ def leaks_in(text: Column | str, benches: list[Benchmark]) -> Column:
     def searched(column: pa.Array) -> pa.Array:
         return sliced(search, column, arrow_kind, limit=_SLICE // 4)
 
-    return searched(text)
+    return searched(F.lower(text))
 
 
 def learned_benchmarks(docs: DataFrame, benchmark: DataFrame, answer: str | None = None) -> Iterator[list[Benchmark]]:
     """The benchmark (item_id, text and perhaps a column of answers) in blocks, several for each pass, with weights and latent spaces learned from docs."""
-    columns = ["item_id", "text", *([answer] if answer else [])]
+    columns = ["item_id", *(F.lower(name).alias(name) for name in ("text", answer) if name)]
     rows = benchmark.select(*columns).dropDuplicates(["text"]).orderBy(F.length("text"), "item_id", "text").toLocalIterator()
     while part := list(islice(rows, PASS_ITEMS)):
         if benches := read_benchmark(part, ("item_id", "text", answer)):

@@ -192,6 +192,14 @@ def test_all_copies_are_found_whatever_the_size_of_the_benchmark(spark):
     assert found == {(i // 8, i) for i in range(2000)} | {(7, 2000)}
 
 
+def test_copies_in_capitals_are_found_in_every_alphabet(spark):
+    items = ["él niño comió piñas después según mamá allí también", "кот пошёл домой через лес и увидел большую реку"]
+    texts = [sentence(i, 60) + " " + item.upper() for i, item in enumerate(items)] + [sentence(9, 60)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = decontamination.find_leaks(table(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.overlap) for r in found} == {(0, 0, 1.0), (1, 1, 1.0)}
+
+
 def test_common_subsequence_matches_plain_dynamic_programming():
     for seed in range(20):
         a, b = sentence(seed, 20).split(), sentence(seed + 100, 30).split()
