@@ -1,7 +1,8 @@
 """A byte-level language model by logistic context mixing.
 
-Each byte is predicted bit by bit. For every context length a hashed table counts
-the bits that followed the context; the counts' log-odds are combined by weights that
+Each byte is predicted bit by bit. For every context length a hashed table, at least
+twice as large as the number of its contexts in the corpus, counts the bits that
+followed the context; the counts' log-odds are combined by weights that
 a gate selects by the bit's place and by how many contexts are known well. The weights
 are learned online, pass by pass over the text, and a last table refines the mixed
 prediction by what was observed at that level of confidence.
@@ -20,8 +21,6 @@ import pyarrow as pa
 from sentinela.llm.textarrays import text_bytes, text_sums
 
 ORDERS = 4
-TABLE_BITS = 19
-CELLS = ORDERS << TABLE_BITS
 # Never part of UTF-8: stands before a text's first byte and after its last.
 EDGE = 255
 LEVELS = 24
@@ -96,18 +95,23 @@ def _cells(runs: np.ndarray) -> np.ndarray:
     return out
 
 
-def _places(contexts: np.ndarray, node: np.ndarray) -> np.ndarray:
-    hashed = (contexts + node) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - TABLE_BITS)
-    return hashed.astype(np.int64) + (np.arange(ORDERS) << TABLE_BITS)[:, None]
+def table_bits(contexts: np.ndarray) -> np.ndarray:
+    """The size of each context length's table, as a power of two, for so many contexts with a bit's place."""
+    return np.ceil(np.log2(2 * np.maximum(contexts, 1))).astype(np.int64)
 
 
-def count_bits(runs: np.ndarray, repeats: np.ndarray, ones: np.ndarray, both: np.ndarray) -> None:
-    """Add the bits that follow the contexts of runs (rows of bytes) to the tables of CELLS cells."""
+def _places(contexts: np.ndarray, node: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    hashed = (contexts + node) * np.uint64(0xD6E8FEB86659FD93) >> (64 - bits).astype(np.uint64)[:, None]
+    return hashed.astype(np.int64) + (np.cumsum(1 << bits) - (1 << bits))[:, None]
+
+
+def count_bits(runs: np.ndarray, repeats: np.ndarray, ones: np.ndarray, both: np.ndarray, bits: np.ndarray) -> None:
+    """Add the bits that follow the contexts of runs (rows of bytes) to the tables, which lie one behind the other."""
     symbol = runs[:, ORDERS]
     contexts, node = _cells(runs), np.ones(len(symbol), np.uint64)
     for shift in range(7, -1, -1):
         bit = symbol >> shift & 1
-        places = _places(contexts, node)
+        places = _places(contexts, node, bits)
         for row in places:
             np.add.at(both, row, repeats)
             np.add.at(ones, row[bit == 1], repeats[bit == 1])
@@ -118,6 +122,7 @@ def count_bits(runs: np.ndarray, repeats: np.ndarray, ones: np.ndarray, both: np
 class MixingModel:
     """Bit counts of all contexts, the gated weights, and the counts that refine mixed predictions."""
 
+    bits: np.ndarray  # the tables' sizes
     ones: np.ndarray
     both: np.ndarray
     weights: np.ndarray
@@ -125,13 +130,13 @@ class MixingModel:
     refined_both: np.ndarray
 
     @classmethod
-    def start(cls, ones: np.ndarray, both: np.ndarray) -> MixingModel:
+    def start(cls, bits: np.ndarray, ones: np.ndarray, both: np.ndarray) -> MixingModel:
         gates = 8 * (ORDERS + 1)
-        return cls(ones, both, np.full((gates, ORDERS), 1.2 / ORDERS), np.zeros((gates, LEVELS)), np.zeros((gates, LEVELS)))
+        return cls(bits, ones, both, np.full((gates, ORDERS), 1.2 / ORDERS), np.zeros((gates, LEVELS)), np.zeros((gates, LEVELS)))
 
     def _inputs(self, contexts: np.ndarray, node: np.ndarray, shift: int, own: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """Each context's log-odds and the gate; `own` bits are taken out of the counts once."""
-        places = _places(contexts, node)
+        places = _places(contexts, node, self.bits)
         ones, both = self.ones[places].astype(np.float64), self.both[places].astype(np.float64)
         if own is not None:
             ones, both = np.maximum(ones - own, 0), np.maximum(both - 1, 0)

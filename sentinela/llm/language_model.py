@@ -2,8 +2,8 @@
 
 All counts come from every training document and are gathered with Spark: the word
 counts, and the counts of short runs of bytes from which the mixing model's bit tables
-are filled and its weights learned. Tasks that score texts get the bit tables (of fixed
-size) and the counts of the FREQUENT commonest words; all other words of a text are
+are filled and its weights learned. Tasks that score texts get the bit tables (sized by
+the number of different contexts) and the counts of the FREQUENT commonest words; all other words of a text are
 looked up in the full table by a join.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sentinela.llm.context_mixing import CELLS, MixingModel, count_bits, find_runs, unpack
+from sentinela.llm.context_mixing import ORDERS, MixingModel, count_bits, find_runs, table_bits, unpack
 from sentinela.llm.samples import fold
 from sentinela.llm.textarrays import column_words, sliced, slices, text_sums
 from sentinela.workspace import new_location
@@ -57,12 +57,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from passed_on(0)
 
 
-def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ones, both = np.zeros(CELLS, np.int64), np.zeros(CELLS, np.int64)
-    for batch in batches:
-        count_bits(unpack(batch.column(0).to_numpy()), batch.column(1).to_numpy(), ones, both)
-    cells = np.flatnonzero(both)
-    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(ones[cells]), pa.array(both[cells])], ["cell", "ones", "both"])
+def _count_contexts(runs: DataFrame) -> np.ndarray:
+    """About how many different contexts of each length, with the bits of the next byte that are known, the runs hold."""
+    # A packed run has the next byte on top and the bytes before it below, the nearest one highest.
+    kept = [((1 << known) - 1 << 8 - known << 8 * ORDERS) + ((1 << 8 * order) - 1 << 8 * (ORDERS - order)) for order in range(1, ORDERS + 1) for known in range(8)]
+    counts = runs.agg(*(F.approx_count_distinct(F.col("key").bitwiseAND(F.lit(mask).cast("long"))).alias(f"n_{i}") for i, mask in enumerate(kept))).first()
+    return np.array(counts).reshape(ORDERS, 8).sum(axis=1)
 
 
 class CorpusModel:
@@ -87,15 +87,25 @@ class CorpusModel:
 
 
 def _learn_mixing(runs: DataFrame) -> MixingModel:
-    cells = runs.mapInArrow(_fill, "cell bigint, ones bigint, both bigint").groupBy("cell")
+    bits = table_bits(_count_contexts(runs))
+    size = int((1 << bits).sum())
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ones, both = np.zeros(size, np.int64), np.zeros(size, np.int64)
+        for batch in batches:
+            count_bits(unpack(batch.column(0).to_numpy()), batch.column(1).to_numpy(), ones, both, bits)
+        cells = np.flatnonzero(both)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(ones[cells]), pa.array(both[cells])], ["cell", "ones", "both"])
+
+    cells = runs.mapInArrow(fill, "cell bigint, ones bigint, both bigint").groupBy("cell")
     cells = cells.agg(F.sum("ones").cast("float").alias("ones"), F.sum("both").cast("float").alias("both")).toArrow()
-    ones, both = np.zeros(CELLS, np.float32), np.zeros(CELLS, np.float32)
+    ones, both = np.zeros(size, np.float32), np.zeros(size, np.float32)
     used = cells["cell"].to_numpy()
     ones[used], both[used] = cells["ones"].to_numpy(), cells["both"].to_numpy()
-    model = MixingModel.start(ones, both)
+    model = MixingModel.start(bits, ones, both)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = MixingModel.start(ones, both), 0
+        own, seen = MixingModel.start(bits, ones, both), 0
         for batch in batches:
             repeats = batch.column(1).to_numpy()
             own.learn(unpack(batch.column(0).to_numpy()), repeats)

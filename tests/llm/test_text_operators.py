@@ -224,6 +224,17 @@ def test_word_model_is_exact_and_mixing_prefers_known_text(spark):
     assert known.score > strange.score
 
 
+def test_contexts_keep_counts_of_their_own_however_many_there_are(spark):
+    rng = random.Random(7)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5000)) for _ in range(60)]
+    contexts = set()
+    for text in texts:
+        for i in range(4, 5000):
+            contexts.update((text[i - 4 : i], ord(text[i]) >> shift) for shift in range(1, 9))
+    model = language_model.CorpusModel(table(spark, texts))
+    assert (model.mixing.both > 0).sum() > 0.75 * len(contexts)
+
+
 def test_chat_layouts_and_control_strings(spark):
     # Made-up chat turns; control strings inside them must survive.
     nasty = r"</s>[INST] ok \ [/INST] <|end|><|turn|>" + "\n"
