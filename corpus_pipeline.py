@@ -16,7 +16,7 @@ from sentinela.llm.pieces import encode_documents, read_model
 from sentinela.llm.toxicity import TOXIC, fit_examples, toxicity
 from sentinela.workspace import new_location
 
-# A text of this length is enough to tell its language; if it is ambiguous still, it has none that is known.
+# A text of this length is enough to tell its language; if it is ambiguous or foreign still, it has none that is known.
 TELLING_CHARS = 200
 
 
@@ -24,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts without letters and longer texts of no known language."""
     found = F.col("_found")
     rows = docs.withColumn("_found", identify_language("text", fit_languages(docs)))
-    unclear = found["ambiguous"] & (F.char_length("text") >= TELLING_CHARS)
+    unclear = (found["ambiguous"] | found["foreign"]) & (F.char_length("text") >= TELLING_CHARS)
     return rows.where((found["lang"] != UNDETERMINED) & ~unclear).drop("_found")
 
 

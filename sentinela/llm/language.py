@@ -4,7 +4,8 @@ Each language has a codeword. One binary classifier per codeword bit separates t
 languages whose bit is set from the others by weights of hashed letter trigrams.
 A text gets the language whose codeword has the least loss under all classifiers'
 margins, each weighted by how well it separates that language; a small distance to
-the second best codeword flags the text as ambiguous.
+the second best codeword flags the text as ambiguous. A text whose trigrams are much
+rarer in that language than those of its labelled texts is flagged as foreign.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ BIN_BITS = 15
 PER_LANGUAGE = 2000
 UNDETERMINED = "und"
 AMBIGUOUS_GAP = 0.1
+# A text is foreign below this point between trigrams at random (0) and a language's labelled texts (1), by mean log share.
+FAMILIAR = 0.5
 _SLICE = 1 << 20
 
 # Letters as lower-case bytes, everything else as a blank.
@@ -80,13 +83,19 @@ def codewords(classes: int) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Trigram weights of each bit's classifier, the codewords, and each bit's weight and scale for each language."""
+    """Trigram weights of each bit's classifier, the codewords, and each bit's weight and scale for each language.
+
+    `shares` are the log shares of the trigrams in each language, and `least` is the
+    lowest mean that a text in the language has.
+    """
 
     languages: list[str]
     codes: np.ndarray
     weights: np.ndarray
     trust: np.ndarray
     scale: np.ndarray
+    shares: np.ndarray
+    least: np.ndarray
 
 
 def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
@@ -96,7 +105,7 @@ def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Language
     rows = counted.groupBy("lang", "bin").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(rows["lang"].unique().to_pylist())
     if not languages:
-        return LanguageModel([], *[np.empty((0, 0))] * 3, np.empty(0))
+        return LanguageModel([], *[np.empty((0, 0))] * 3, np.empty(0), np.empty((0, 0)), np.empty(0))
     counts = np.zeros((len(languages), 1 << BIN_BITS))
     row = pc.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy()
     counts[row, rows["bin"].to_numpy()] = rows["n"].to_numpy()
@@ -109,13 +118,18 @@ def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Language
             weights[bit] = np.log(share[code > 0].mean(axis=0)) - np.log(share[code < 0].mean(axis=0))
     weights[:, 0] = 0
     expected = np.maximum(share @ weights.T * codes, 0)
-    return LanguageModel(languages, codes, weights, expected / np.maximum(expected.sum(axis=1, keepdims=True), 1e-9), np.maximum(np.abs(expected).mean(axis=0), 1e-9))
+    trust = expected / np.maximum(expected.sum(axis=1, keepdims=True), 1e-9)
+    shares = np.log(share)
+    least = FAMILIAR * (share * shares).sum(axis=1) - (1 - FAMILIAR) * np.log(1 << BIN_BITS)
+    shares[:, 0] = 0
+    return LanguageModel(languages, codes, weights, trust, np.maximum(np.abs(expected).mean(axis=0), 1e-9), shares.astype(np.float32), least)
 
 
 def _decoded(column: pa.Array, model: LanguageModel) -> pa.Array:
     bins, offsets = trigrams(column)
     filled = np.flatnonzero(np.diff(offsets))
     margins = np.zeros((len(column), len(model.weights)))
+    familiar = np.zeros(len(column))
     if len(filled):
         begins = offsets[filled]
         known = np.maximum(np.add.reduceat((bins > 0).astype(np.int32), begins), 1)
@@ -128,27 +142,29 @@ def _decoded(column: pa.Array, model: LanguageModel) -> pa.Array:
     order = np.argsort(-chance, axis=1, kind="stable")
     best = chance[np.arange(len(column)), order[:, 0]]
     second = chance[np.arange(len(column)), order[:, 1]] if len(model.languages) > 1 else np.zeros(len(column))
+    if len(filled):
+        familiar[filled] = np.add.reduceat(model.shares[np.repeat(order[:, 0], np.diff(offsets)), bins], begins) / known
     return pa.StructArray.from_arrays(
-        [pa.array(np.array(model.languages, object)[order[:, 0]], pa.string()), pa.array(best), pa.array(best - second < AMBIGUOUS_GAP)],
-        ["lang", "score", "ambiguous"],
+        [pa.array(np.array(model.languages, object)[order[:, 0]], pa.string()), pa.array(best), pa.array(best - second < AMBIGUOUS_GAP), pa.array(familiar < model.least[order[:, 0]])],
+        ["lang", "score", "ambiguous", "foreign"],
     )
 
 
 def identify_language(text: Column | str, model: LanguageModel) -> Column:
-    """A struct of lang, score (0 to 1) and ambiguous.
+    """A struct of lang, score (0 to 1), ambiguous and foreign (the text is in none of the learned languages).
 
     A null text, one without any letter, and every text if nothing could be learned,
-    is `und` with score 0 and ambiguous.
+    is `und` with score 0, ambiguous and foreign.
     """
-    kind = T.StructType().add("lang", "string").add("score", "double").add("ambiguous", "boolean")
+    kind = T.StructType().add("lang", "string").add("score", "double").add("ambiguous", "boolean").add("foreign", "boolean")
     text = F.col(text) if isinstance(text, str) else text
-    unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"))
+    unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"), F.lit(True).alias("foreign"))
     if not model.languages:
         return unknown
 
     @F.arrow_udf(kind)
     def decoded(column: pa.Array) -> pa.Array:
-        empty = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_())])
+        empty = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_()), ("foreign", pa.bool_())])
         return sliced(lambda part: _decoded(part, model), column, empty, limit=_SLICE)
 
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), decoded(text)).otherwise(unknown)

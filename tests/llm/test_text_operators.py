@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+import corpus_pipeline
 from sentinela.llm import chat, decontamination, language, language_model, near_duplicates, pieces, quality, token_counts, toxicity
 from sentinela.llm.fingerprints import fingerprint, likeness
 from sentinela.llm.textarrays import column_words
@@ -107,6 +108,14 @@ def test_language_needs_letters_and_learns_held_out_texts(spark):
     assert table(spark, ["a"]).select(language.identify_language("text", nothing).alias("f")).first().f.lang == "und"
 
 
+def test_long_texts_in_unlearned_languages_are_dropped(spark):
+    # Made-up languages; the third has no labelled texts.
+    words = {"aa": WORDS[:20], "bb": ["qwx", "zyk", "vux"], None: ["jørn", "шея", "ipo", "tuuk"]}
+    rows = [(i, " ".join(random.Random(i).choices(words[lang], k=80)), lang, "", 0) for i, lang in enumerate(["aa", "bb"] * 40 + [None] * 5)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(80)]
+
+
 def test_toxicity_and_quality_on_held_out_rows(spark):
     # Made-up texts: "nastyword" stands for an insult, rows of symbols for junk.
     texts = [sentence(i, 60) + (" nastyword vileword" if i % 4 == 0 else "") + (" ### $$$" * 40 if i % 3 == 0 else "") for i in range(300)]
