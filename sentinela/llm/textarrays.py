@@ -35,6 +35,8 @@ def _letters(separators: bytes | None, keep: str | None = None) -> np.ndarray:
 SPACED = _letters(b" \t\n\x0b\x0c\r")
 # Words are runs of letters; every character beyond ASCII counts as one.
 ALPHABETIC = _letters(None, "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
+# The same with ASCII digits.
+ALPHANUMERIC = _letters(None, "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
 
 
 class Words(NamedTuple):
