@@ -136,11 +136,9 @@ def _runs(table: pa.Table) -> Iterator[pa.Table]:
             yield table.slice(start, end - start)
 
 
-def _search(anchors: DataFrame, rows: DataFrame, keep: int, same_label: bool, scale: int) -> DataFrame:
+def _search(anchors: DataFrame, groups: int, rows: DataFrame, keep: int, same_label: bool, scale: int) -> DataFrame:
     """The best `keep` rows for each anchor and target (found_id, score), among all rows."""
-    spark = rows.sparkSession
-    groups = -(-anchors.count() // ANCHOR_GROUP) or 1
-    stripes = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // groups)
+    stripes = -(-int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // groups)
 
     def numbers(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
@@ -211,10 +209,11 @@ def mine_hard_negatives(
                         low.cast("double").alias("low"), high.cast("double").alias("high"))
 
     everything = target(F.lit(None), F.lit(None), F.lit(-1e300), F.lit(1e300))
-    near = _search(anchors.withColumn("targets", F.array(everything)), rows, positives, True, scale)
+    groups = -(-anchors.count() // ANCHOR_GROUP) or 1
+    near = _search(anchors.withColumn("targets", F.array(everything)), groups, rows, positives, True, scale)
     # The least and greatest whole scores within the percentages.
     low, high = F.ceil(F.col("score") * least_percent / 100), F.floor(F.col("score") * most_percent / 100)
     targets = near.groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(target(F.col("found_id"), F.col("score"), low, high)).alias("targets"))
-    found = _search(anchors.join(targets, "id"), rows, negatives, False, scale)
+    found = _search(anchors.join(targets, "id"), groups, rows, negatives, False, scale)
     return found.select("anchor_id", "positive_id", F.col("rank").cast("int").alias("rank"), F.col("found_id").alias("negative_id"),
                         "positive_score", F.col("score").alias("negative_score"))
