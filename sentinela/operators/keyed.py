@@ -37,13 +37,14 @@ def version_struct(columns: Sequence[str] = EVENT_COLUMNS) -> Column:
     return F.struct(*order, *[F.col(c) for c in columns])
 
 
-def latest_versions(versions: DataFrame, keys: Sequence[str] = EVENT_KEY) -> DataFrame:
-    """One row per key: the highest version. Rows with a null key part are not events."""
+def latest_versions(versions: DataFrame, keys: Sequence[str] = EVENT_KEY, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per key: the highest version, with its `keep` columns. Rows with a null key part are not events."""
     valid = versions
     for k in keys:
         valid = valid.where(F.col(k).isNotNull())
-    winners = valid.groupBy(*keys).agg(F.max(version_struct()).alias(_VERSION))
-    return winners.select(*[F.col(f"{_VERSION}.{c}").alias(c) for c in EVENT_COLUMNS])
+    columns = [*EVENT_COLUMNS, *keep]
+    winners = valid.groupBy(*keys).agg(F.max(version_struct(columns)).alias(_VERSION))
+    return winners.select(*[F.col(f"{_VERSION}.{c}").alias(c) for c in columns])
 
 
 def upsert_by_key(current: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,9 +16,10 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sentinela.functions.text import is_blank, lower_tokens, trim_space
-from sentinela.schemas import CORRUPT_COLUMN, EVENT_SCHEMA, POST_SCHEMA
+from sentinela.schemas import CORRUPT_COLUMN, EVENT_COLUMNS, EVENT_SCHEMA, POST_SCHEMA
 
 SOURCE_TYPE = "twitter"
 
@@ -27,6 +28,11 @@ NOT_JSON = "not_json"
 NOT_POST = "not_post"
 BAD_TIME = "bad_time"
 
+# What ingest does with a piece.
+VERSION = "version"
+QUARANTINE = "quarantine"
+NOTICE = "notice"
+
 _DIGITS = r"^[0-9]+$"
 
 
@@ -40,7 +46,7 @@ def read_lines(post_lines: DataFrame) -> DataFrame:
 
 def strip_carriage_return(line: Column) -> Column:
     """Drop one trailing '\\r', left by relays that end lines with CRLF."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def split_pieces(post_lines: DataFrame) -> DataFrame:
@@ -60,67 +66,61 @@ def _classify(line: Column, post: Column) -> Column:
     )
 
 
-# Text fields that from_json would also fill from numbers and objects.
-_TEXT_FIELDS = ("timestamp_ms", "text", "lang")
+_END = "end of line"
 
 
-def _parse(line: Column) -> Column:
-    """The post in a line, or null unless the whole line is one JSON object.
+def _read(line: Column) -> Column:
+    """A line parsed twice: leniently as a post, and strictly as any JSON, with a mark behind it.
 
-    from_json is lenient: it ignores what follows the object, takes single quotes and
-    turns any value into text. So the line is also parsed strictly, which decides
-    whether it is an object and which of its text fields hold strings.
+    from_json ignores what follows an object, takes single quotes and turns any value
+    into text. The strict parse decides whether the line is one object: only then does
+    the mark come second in the array.
     """
-    # Inside brackets, whatever follows the object is an error or a second item.
-    strict = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
-
-    def kind(path: str) -> Column:
-        return F.schema_of_variant(F.try_variant_get(strict, path, "variant"))
-
-    post = F.from_json(line, POST_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    for name in _TEXT_FIELDS:
-        post = post.withField(name, F.when(kind(f"$[0].{name}") == "STRING", post.getField(name)))
-    return F.when(kind("$[0]").startswith("OBJECT") & kind("$[1]").isNull(), post)
-
-
-def _with_reason(parsed: DataFrame) -> DataFrame:
-    reason = _classify(F.col("line"), F.col("post"))
-    return parsed.withColumn("reason", reason).withColumn(
-        "post", F.when(F.col("reason") == F.lit(NOT_JSON), F.lit(None)).otherwise(F.col("post"))
+    return F.struct(
+        line.alias("line"),
+        F.from_json(line, POST_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN}).alias("post"),
+        F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_END}"]'))).alias("strict"),
     )
 
 
-def parse_pieces(pieces: DataFrame) -> DataFrame:
-    """Parse pieces (line, received_at) against the post schema: adds `post` and `reason`.
+def _strings_only(value: Column, kind: T.StructType, strict: Column, path: str = "$[0]") -> Column:
+    """The same struct without text that from_json made from numbers, arrays and objects."""
+    fields = []
+    for field in kind.fields:
+        inner, place = value.getField(field.name), f"{path}.{field.name}"
+        if isinstance(field.dataType, T.StructType):
+            inner = F.when(inner.isNotNull(), _strings_only(inner, field.dataType, strict, place))
+        elif isinstance(field.dataType, T.StringType) and field.name != CORRUPT_COLUMN:
+            inner = F.when(F.schema_of_variant(F.try_variant_get(strict, place, "variant")) == "STRING", inner)
+        fields.append(inner.alias(field.name))
+    return F.struct(*fields)
 
-    `reason` is null for a post. The parse runs inside a generator, so filters on
-    its fields stay above it and each piece is parsed exactly once (a filter
-    pushed below a projection would otherwise repeat the parse per predicate).
-    """
-    one = F.inline(F.array(F.struct(F.col("line").alias("line"), _parse(F.col("line")).alias("post"))))
-    others = [c for c in pieces.columns if c != "line"]
-    return _with_reason(pieces.select(*others, one))
 
+def _checked(cell: Column) -> Column:
+    """The line with its post, or with null unless the whole line is one JSON object."""
+    line, strict = cell.getField("line"), cell.getField("strict")
+    whole = line.rlike(r"^\s*\{") & (F.try_variant_get(strict, "$[1]", "string") == _END)
+    return F.struct(line.alias("line"), F.when(whole, _strings_only(cell.getField("post"), POST_SCHEMA, strict)).alias("post"))
 
-def parsed_lines(post_lines: DataFrame) -> DataFrame:
-    """Split every value into non-blank pieces and parse each once: line, received_at, post, reason.
 
-    Splitting, parsing and classifying happen inside one generator, so later
-    filters on `post` or `reason` apply to its output and never repeat the work.
-    """
+def _classified(cell: Column) -> Column:
+    reason = _classify(cell.getField("line"), cell.getField("post"))
+    return F.struct(cell.getField("line").alias("line"), cell.getField("post").alias("post"), reason.alias("reason"))
 
-    def cell(raw: Column) -> Column:
-        line = strip_carriage_return(raw)
-        return F.struct(line.alias("line"), _parse(line).alias("post"))
 
-    def classified(c: Column) -> Column:
-        reason = _classify(c.getField("line"), c.getField("post"))
-        post = F.when(reason == F.lit(NOT_JSON), F.lit(None)).otherwise(c.getField("post"))
-        return F.struct(c.getField("line").alias("line"), post.alias("post"), reason.alias("reason"))
+def parsed_lines(post_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Split every value into non-blank pieces and parse each once: line, received_at, post, reason, and `keep`.
 
-    cells = F.transform(F.transform(F.split(F.col("value"), "\n", -1), cell), classified)
-    parsed = post_lines.select(F.col("received_at"), F.inline(cells))
-    return parsed.where(~is_blank(F.col("line"))).select("line", "received_at", "post", "reason")
+    `reason` is null for a post. An object that repeats a key is read with the last value.
+    Splitting, parsing and classifying happen inside one generator, and each step reads
+    the finished array of the step before, so nothing is parsed twice: neither for later
+    filters on `post` or `reason` nor for the checks here.
+    """
+    post_lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    lines = F.transform(F.split(F.col("value"), "\n", -1), lambda raw: _read(strip_carriage_return(raw)))
+    cells = F.transform(F.transform(lines, _checked), _classified)
+    parsed = post_lines.select(F.col("received_at"), *keep, F.inline(cells))
+    return parsed.where(~is_blank(F.col("line"))).select("line", "received_at", "post", "reason", *keep)
 
 
 def post_time_ms(post: Column) -> Column:
@@ -219,6 +219,36 @@ def posts_to_events(unwrapped: DataFrame, source_type: str = SOURCE_TYPE, keep:
     return unwrapped.select(*cols, *keep)
 
 
+def staged_pieces(post_lines: DataFrame, lang: str | None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every piece by what ingest does with it (`kind`): event versions, quarantine rows and delete notices.
+
+    One projection over the parsed pieces produces all kinds, so the lines are parsed
+    once. A version also holds the id of the post that brought it (`post_id`), a notice
+    the id of the deleted post (`deleted_id`). Posts in another language are dropped.
+    """
+    p = F.col("post")
+    deleted = p.getField("delete").getField("status").getField("id")
+    accepted = F.col("reason").isNull() & (p.getField("lang") == F.lit(lang))
+    kinds = F.array_compact(F.array(
+        F.when(F.col("reason").isNotNull(), F.lit(QUARANTINE)).when(accepted, F.lit(VERSION)),
+        F.when(deleted.isNotNull(), F.lit(NOTICE)),
+    ))
+    staged = parsed_lines(post_lines, keep).withColumn("kind", F.explode(kinds))
+    unwrapped = staged.select(
+        original_post(p).alias("original"), post_time_ms(p).alias("timestamp_ms"), p.getField("id").alias("post_id"),
+        deleted.alias("deleted_id"), "line", "received_at", "reason", "kind", *keep,
+    )
+    rows = posts_to_events(unwrapped, keep=("post_id", "deleted_id", "line", "received_at", "reason", "kind", *keep))
+
+    def only(kind: str, *names: str) -> list[Column]:
+        return [F.when(F.col("kind") == F.lit(kind), F.col(name)).alias(name) for name in names]
+
+    return rows.select(
+        *only(VERSION, *EVENT_COLUMNS, "post_id"), *only(NOTICE, "deleted_id"),
+        *only(QUARANTINE, "line", "received_at", "reason"), "kind", *keep,
+    )
+
+
 def event_versions(post_lines: DataFrame, lang: str | None, source_type: str = SOURCE_TYPE) -> DataFrame:
     """Raw lines to event versions: split, parse, keep `lang`, unwrap, flatten."""
     return posts_to_events(unwrap_reposts(filter_language(posts(post_lines), lang)), source_type)

@@ -12,6 +12,7 @@ before grouping. Day and hour are taken in UTC unless a zone is given.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -342,15 +343,37 @@ def approx_influence_quantiles(events: DataFrame, accuracy: int = 10_000) -> Dat
 
 
 def heavy_senders(events: DataFrame, share: float = 0.01) -> DataFrame:
-    """(sender_name, cnt): display names holding at least `share` of all events.
+    """(sender_name, cnt): display names holding at least `share` of all events, null counted as a name.
 
-    The total comes from a row count (served from Parquet footers), and the
-    per-name counts are combined map-side before the shuffle, so a name holding
-    a third of the rows costs no more than any other.
+    One pass: each task keeps a frequent-items sketch of bounded size, and only these are
+    merged. An estimate is never below the true count and less than a tenth of `share` above
+    it, so no heavy name is missed and none that appears holds much less.
     """
-    total = events.count()
-    counts = events.groupBy("sender_name").agg(_count().alias("cnt"))
-    return counts.where(F.col("cnt") >= F.lit(share * total))
+    tracked = 2 ** math.ceil(math.log2(40 / share))
+    # The sketch leaves nulls out, so they get a text that no marked name equals.
+    name = F.coalesce(F.concat(F.lit("="), "sender_name"), F.lit("null"))
+    sketch = F.call_function("approx_top_k", F.col("name"), F.lit(math.ceil(2 / share)), F.lit(tracked))
+    found = events.select(name.alias("name")).agg(sketch.alias("top"), _count().alias("total"))
+    rows = found.select("total", F.inline("top"))
+    return rows.where(F.col("count") >= share * F.col("total")).select(
+        F.when(F.col("item").startswith("="), F.substring("item", 2, 2**31 - 1)).alias("sender_name"), F.col("count").alias("cnt"))
+
+
+def category_surges(events: DataFrame, country: str = BRAZIL, days: int = 14, factor: int = 3, least: int = 3, tz: str = tc.UTC) -> DataFrame:
+    """(event_date, rep_state, category_name, total, daily_mean): days with far more events than the days before.
+
+    A day counts with at least `least` events and `factor` times the daily mean of the
+    `days` calendar days before it, on which absent days count as zero. The first `days`
+    days of the whole table have too little before them and give none.
+    """
+    counted = events.where((F.col("country") == F.lit(country)) & F.col("state").isNotNull() & F.col("category_name").isNotNull() & F.col("timestamp_ms").isNotNull())
+    daily = counted.groupBy(tc.event_date(F.col("timestamp_ms"), tz).alias("event_date"), clean_state(F.col("state")).alias("rep_state"), "category_name").agg(_count().alias("total"))
+    daily = daily.withColumn("day", F.unix_date(F.to_date("event_date")))
+    before = Window.partitionBy("rep_state", "category_name").orderBy("day").rangeBetween(-days, -1)
+    first = daily.select(F.min("day")).scalar()
+    rows = daily.withColumn("past", F.coalesce(F.sum("total").over(before), F.lit(0)))
+    surge = (F.col("total") >= least) & (days * F.col("total") >= factor * F.col("past")) & (F.col("day") >= first + days)
+    return rows.where(surge).select("event_date", "rep_state", "category_name", "total", (F.col("past") / days).alias("daily_mean"))
 
 
 def pending_backlog_by_day(events: DataFrame, tz: str = tc.UTC) -> DataFrame:

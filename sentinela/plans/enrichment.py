@@ -18,17 +18,23 @@ at scale; the round loop serves bounded, incremental runs.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from sentinela.functions.geocode import STATUS_OK
 from sentinela.operators import enrich as EN
+from sentinela.operators import geo
 from sentinela.operators import keyed as K
 from sentinela.operators import categories as C
 from sentinela.operators.categories import Dictionary
 from sentinela.operators.geo import Gazetteer
+from sentinela.operators.spelling import nearest_spellings
 from sentinela.plans.places import _ENTITIES_CTE, _GAZETTEER_CTE, _KEYWORDS_CTE, _LEVEL_SQL, _OUTCOME_SQL
 from sentinela.functions.text import TOKEN_PATTERN
-from sentinela.schemas import EVENT_COLUMNS, EVENT_KEY, EVENT_READ_SCHEMA
+from sentinela.schemas import EVENT_COLUMNS, EVENT_KEY, EVENT_READ_SCHEMA, LOCATION_COLUMNS
 from sentinela.sources.tables import (
     read_categories,
     read_event_snapshot,
@@ -38,6 +44,7 @@ from sentinela.sources.tables import (
 )
 from sentinela.workspace import new_location
 
+LOG = logging.getLogger(__name__)
 _LONG_MIN = -(2**63)
 
 
@@ -59,13 +66,14 @@ def read_outcomes(spark: SparkSession, location: str) -> DataFrame:
 
 
 def enrich_pending_events(spark: SparkSession, base: str) -> DataFrame:
-    """Enrich the stored table's pending rows, write the new snapshot and read it back."""
+    """Enrich the stored table's pending rows, write the new snapshot, log its outcome counts and read it back."""
     location = run_enrichment(
         read_events(spark, base),
         read_categories(spark, base),
         read_gazetteer(spark, base),
         new_location(spark, "enrich"),
     )
+    LOG.info("enriched %s: %s", location, {r.outcome: r.total for r in read_outcomes(spark, location).collect()})
     return read_snapshot(spark, location)
 
 
@@ -151,6 +159,31 @@ def recategorize_all_events(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def relocate_misspelt_events(spark: SparkSession, base: str) -> DataFrame:
+    """Locate events whose place the gazetteer knows in another spelling, write the table, and return them.
+
+    Each row is evaluated once: the snapshot also holds what was found for it.
+    """
+    gazetteer = Gazetteer(read_gazetteer(spark, base))
+    answers = gazetteer.answers
+    lost = F.coalesce(F.col("location_level"), F.lit(-1)) == -1
+    asked = geo.geocoded(read_events(spark, base), gazetteer, only=lost)
+    missed = F.when(F.col("_matched").isNull(), F.col("place_query"))
+    events = asked.select(*EVENT_COLUMNS, missed.alias("place_query"))
+    located = answers.where(F.col("_status") == STATUS_OK)
+    places = {name: F.col(f"_{name}") for name in LOCATION_COLUMNS} | {"location_level": F.col("_level")}
+    found = nearest_spellings(events, located).join(located, "query_key").select(
+        "place_query", "query_key", "distance", F.struct(*[c.alias(name) for name, c in places.items()]).alias("_place"))
+    # Rows without a missed query have a key of their own, so that they don't gather in one task.
+    own = F.concat(F.lit("\u0000"), F.col("source_type"), F.lit(":"), F.col("source_id"))
+    joined = events.withColumn("_asked", F.coalesce("place_query", own)).join(found.withColumnRenamed("place_query", "_asked"), "_asked", "left")
+    replaced = {name: F.when(F.col("query_key").isNotNull(), F.col(f"_place.{name}")).otherwise(F.col(name)) for name in places}
+    extra = ("place_query", "query_key", "distance")
+    location = write_event_snapshot(joined.withColumns(replaced), new_location(spark, "relocate"), extra=extra)
+    written = spark.read.schema(T.StructType([*EVENT_READ_SCHEMA.fields, *joined.select(*extra).schema.fields])).parquet(location)
+    return written.where("query_key IS NOT NULL").select(*EVENT_KEY, *extra, *places)
+
+
 ENRICH_PENDING_EVENTS_SQL = f"""
 WITH {_KEYWORDS_CTE}, {_ENTITIES_CTE}, {_GAZETTEER_CTE},
 best AS (

@@ -105,43 +105,19 @@ class IngestRun:
     versions: str
 
 
-def staged_pieces(post_lines: DataFrame, lang: str | None) -> DataFrame:
-    """Every piece as either a quarantine row or an event version, tagged by `kind`.
-
-    One projection over the parsed pieces produces both kinds, so the lines are
-    parsed once. Pieces that are posts in another language are neither and are
-    dropped.
-    """
-    parsed = PO.parsed_lines(post_lines)
-    p = F.col("post")
-    accepted = F.col("reason").isNull() & (p.getField("lang") == F.lit(lang))
-    kind = F.when(F.col("reason").isNotNull(), F.lit("quarantine")).when(accepted, F.lit("version"))
-    staged = parsed.withColumn("kind", kind).where(F.col("kind").isNotNull())
-    unwrapped = staged.select(
-        PO.original_post(p).alias("original"), PO.post_time_ms(p).alias("timestamp_ms"), "line", "received_at", "reason", "kind"
-    )
-    rows = PO.posts_to_events(unwrapped, keep=("line", "received_at", "reason", "kind"))
-    is_version = F.col("kind") == F.lit("version")
-    return rows.select(
-        *[F.when(is_version, F.col(c)).alias(c) for c in EVENT_COLUMNS],
-        *[F.when(~is_version, F.col(c)).alias(c) for c in ("line", "received_at", "reason")],
-        "kind",
-    )
-
-
 def run_ingest(
     spark: SparkSession, post_lines: DataFrame, lang: str | None, stored: DataFrame, location: str
 ) -> IngestRun:
     """Parse once, quarantine bad pieces, merge posts into the event table, write both.
 
     One pass over the relay lines writes a staged table partitioned by kind: the
-    quarantine and the new event versions. The merge then reads the versions
+    quarantine, delete notices and the new event versions. The merge then reads the versions
     back, so the lines are parsed once, nothing is cached, and a lost executor
     costs at most a retry of its own tasks.
     """
     run = IngestRun(events=f"{location}/events", quarantine=f"{location}/staged/kind=quarantine",
                     versions=f"{location}/staged/kind=version")
-    staged_pieces(post_lines, lang).write.mode("errorifexists").partitionBy("kind").parquet(f"{location}/staged")
+    PO.staged_pieces(post_lines, lang).write.mode("errorifexists").partitionBy("kind").parquet(f"{location}/staged")
     # A run without accepted posts has no folder of versions, so the whole staged table is read by kind.
     staged = spark.read.schema(T.StructType([*EVENT_READ_SCHEMA.fields, T.StructField("kind", T.StringType())])).parquet(f"{location}/staged")
     versions = staged.where(F.col("kind") == "version").drop("kind")

@@ -17,7 +17,7 @@ from sentinela.operators import categories as C
 from sentinela.operators import geo
 from sentinela.operators import quality as Q
 from sentinela.schemas import EVENT_KEY
-from sentinela.sources.tables import read_categories, read_events, read_gazetteer
+from sentinela.sources.tables import language_setting, read_categories, read_events, read_gazetteer, read_settings
 
 
 def category_keywords(spark: SparkSession, base: str) -> DataFrame:
@@ -441,3 +441,26 @@ WITH checks AS (
 )
 SELECT DISTINCT source_type, source_id, problem FROM checks
 """
+
+
+def suggest_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """Words of events that no keyword matches, to extend the dictionary."""
+    return C.suggest_keywords(read_events(spark, base), read_categories(spark, base), language_setting(read_settings(spark, base)))
+
+
+SUGGEST_KEYWORDS_SQL = f"""
+WITH {_KEYWORDS_CTE},
+own AS (
+  SELECT regexp_extract_all(event_desc, '{TOKEN_PATTERN}') AS tokens FROM incident_events
+  WHERE event_desc IS NOT NULL AND lang = (SELECT config_value FROM app_config WHERE config_key = 'TWITTER_LANG_FILTER')
+),
+marked AS (SELECT tokens, list_has_any(tokens, (SELECT list(keyword) FROM kw)) AS hit FROM own),
+words AS (
+  SELECT word, count(*) FILTER (WHERE NOT hit) AS unmatched, count(*) FILTER (WHERE hit) AS matched
+  FROM (SELECT hit, unnest(list_distinct(list_transform(tokens, lambda t: lower(t)))) AS word FROM marked)
+  GROUP BY word
+)
+SELECT word, unmatched, matched FROM words
+WHERE unmatched >= 5 AND unmatched * (SELECT count(*) FROM marked WHERE hit) >= 5 * matched * (SELECT count(*) FROM marked WHERE NOT hit)
+ORDER BY unmatched DESC, word
+"""

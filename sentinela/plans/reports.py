@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sentinela.operators import incidents
 from sentinela.operators import reports as R
 from sentinela.sources.tables import read_events
 
@@ -441,6 +442,34 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM incident_events)
 """
 
 
+def category_surges(spark: SparkSession, base: str) -> DataFrame:
+    """Days on which a Brazilian state has at least three times its usual events of a category."""
+    return R.category_surges(read_events(spark, base))
+
+
+CATEGORY_SURGES_SQL = """
+WITH counted AS (
+  SELECT CAST(make_timestamp(timestamp_ms * 1000) AS DATE) AS day, replace(state, 'State of ', '') AS rep_state, category_name, count(*) AS total
+  FROM incident_events
+  WHERE country = 'Brazil' AND state IS NOT NULL AND category_name IS NOT NULL AND timestamp_ms IS NOT NULL
+  GROUP BY ALL
+),
+past AS (
+  SELECT *, (SELECT coalesce(sum(b.total), 0) FROM counted b WHERE b.rep_state = a.rep_state
+             AND b.category_name = a.category_name AND b.day BETWEEN a.day - 14 AND a.day - 1) AS past
+  FROM counted a
+)
+SELECT strftime(day, '%Y-%m-%d') AS event_date, rep_state, category_name, total, past / 14 AS daily_mean
+FROM past
+WHERE total >= 3 AND 14 * total >= 3 * past AND day >= (SELECT min(day) FROM counted) + 14
+"""
+
+
+def group_incidents(spark: SparkSession, base: str) -> DataFrame:
+    """Events grouped into incidents: same category, within 2 km and 12 hours of each other."""
+    return incidents.group_incidents(read_events(spark, base))
+
+
 def category_reach(spark: SparkSession, base: str) -> DataFrame:
     """Events, distinct reporting accounts and summed followers per category."""
     return R.category_reach(read_events(spark, base))

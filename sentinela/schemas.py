@@ -101,6 +101,9 @@ _EMBEDDED_POST = T.StructType(
     ]
 )
 
+# A notice that a post was deleted carries this instead of a post's fields.
+_DELETE = T.StructType([T.StructField("status", T.StructType([T.StructField("id", T.LongType())]))])
+
 CORRUPT_COLUMN = "_corrupt_record"
 
 # Only the fields the engine reads; the relay's other fields are ignored.
@@ -114,6 +117,7 @@ POST_SCHEMA = T.StructType(
         T.StructField("favorite_count", T.IntegerType()),
         T.StructField("user", _USER),
         T.StructField("retweeted_status", _EMBEDDED_POST),
+        T.StructField("delete", _DELETE),
         T.StructField(CORRUPT_COLUMN, T.StringType()),
     ]
 )

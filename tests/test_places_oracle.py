@@ -30,6 +30,7 @@ CASES = [
     (P.dictionary_lint, P.DICTIONARY_LINT_SQL),
     (P.validate_gazetteer, P.VALIDATE_GAZETTEER_SQL),
     (P.location_phrases_compat, P.LOCATION_PHRASES_COMPAT_SQL),
+    (P.suggest_keywords, P.SUGGEST_KEYWORDS_SQL),
 ]
 
 

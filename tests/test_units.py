@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
@@ -312,6 +313,30 @@ def test_daily_counts_start_from_an_empty_table(spark, tmp_path):
     event_rows(spark, []).write.parquet(f"{tmp_path}/events")
     store = VersionStore(spark, f"{tmp_path}/table", f"{tmp_path}/events").initialise()
     new = ev(1, country="Brazil", category_name="tiros", timestamp_ms=1_709_302_560_202, location_level=3)
-    store.append(event_rows(spark, [new]), store.ingest_dir, 0)
+    rows = event_rows(spark, [new]).selectExpr("*", "cast(null as long) post_id", "'located' outcome")
+    store.append_enriched(rows, 0, store.purges())
     jobs.start_daily_counts(store, f"{tmp_path}/daily", f"{tmp_path}/ck", available_now=True).awaitTermination()
     assert [tuple(r) for r in jobs.latest_totals(spark, f"{tmp_path}/daily").collect()] == [(1, "2024-03-01", "tiros")]
+
+
+def test_surges_count_absent_days_and_exact_ties(spark):
+    day = 86_400_000
+
+    def on(date, times, state="Bahia"):
+        return [(date, state)] * times
+
+    # Day 20 has exactly three times the mean of 1 a day; day 40 stands alone; day 13 comes too early; day 60 has one too few.
+    days = [*on(0, 1, "Acre"), *on(13, 9, "Acre"), *on(6, 7), *on(19, 7), *on(20, 3), *on(40, 2), *on(40, 1, "State of Bahia"), *on(60, 2)]
+    rows = [ev(i, country="Brazil", state=state, category_name="Roubo", timestamp_ms=(19_000 + date) * day + i) for i, (date, state) in enumerate(days)]
+    found = {(r.event_date, r.rep_state, r.total, r.daily_mean) for r in R.category_surges(event_rows(spark, rows)).collect()}
+    dates = [str(dt.date(1970, 1, 1) + dt.timedelta(19_000 + date)) for date in (19, 20, 40)]
+    assert found == {(dates[0], "Bahia", 7, 0.5), (dates[1], "Bahia", 3, 1.0), (dates[2], "Bahia", 3, 0.0)}
+
+
+def test_heavy_senders_count_null_as_a_name_and_shuffle_no_names(spark):
+    names = [None] * 300 + ["null"] * 200 + ["="] * 150 + [""] * 110 + [f"user {i}" for i in range(9240)]
+    events = event_rows(spark, [ev(i, sender_name=name) for i, name in enumerate(names)]).repartition(8)
+    found = R.heavy_senders(events)
+    assert {r.sender_name: r.cnt for r in found.collect()} == pytest.approx({None: 300, "null": 200, "=": 150, "": 110}, abs=50)
+    assert R.heavy_senders(events.limit(0)).count() == 0
+    assert "hashpartitioning(sender_name" not in found._jdf.queryExecution().executedPlan().toString()
