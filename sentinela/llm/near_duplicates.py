@@ -16,6 +16,8 @@ Everything is dealt out by bucket, class or component; the driver sees no links.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,13 +29,25 @@ from sentinela.workspace import new_location
 
 WORDS = 3
 PERCENT = 85
-BANDS, ROWS = 26, 5
+# Of pairs exactly at the percentage asked for, at most this share may have no band in common.
+MISSED = 1e-6
+COORDINATES = 130
 # Larger buckets are compared in blocks of at most so many sets, and about so many shingles.
 SMALL_BUCKET = 8
 BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 19
 _BLOCK = 1 << 15
 
 
+def banding(percent: int) -> tuple[int, int]:
+    """How many bands of how many coordinates find pairs of this similarity, with the most coordinates a band that are affordable."""
+    for rows in range(8, 1, -1):
+        alike = (percent / 100) ** rows
+        bands = math.ceil(math.log(MISSED) / math.log1p(-alike)) if alike < 1 else 1
+        if bands * rows <= COORDINATES:
+            return bands, rows
+    return COORDINATES, 1
+
+
 def _scatter(values: np.ndarray, factors: tuple[int, int]) -> np.ndarray:
     """A permutation of the 32-bit integers, applied in place."""
     shift = np.uint32(16)
@@ -67,25 +81,27 @@ def _classes(sets: Words) -> np.ndarray:
     return mix(text_sums(mix(sets.hashes), sets.offsets) + np.diff(sets.offsets).astype(np.uint64)).view(np.int64)
 
 
-def _shingle_sets(column: pa.Array, words: int) -> pa.Array:
+def _shingle_sets(column: pa.Array, words: int, bands: int, rows: int) -> pa.Array:
     """Each text's set size, class (a hash of the whole set) and band keys."""
     sets = distinct(shingles(column_words(column), words))
     sizes = np.diff(sets.offsets)
-    coordinates = signatures(sets, BANDS * ROWS).astype(np.uint64).reshape(-1, BANDS, ROWS)
-    keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64) << np.uint64(40), coordinates.shape[:2]).copy()
-    for row in range(ROWS):
+    coordinates = signatures(sets, bands * rows).astype(np.uint64).reshape(-1, bands, rows)
+    keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64) << np.uint64(40), coordinates.shape[:2]).copy()
+    for row in range(rows):
         keys = mix(keys + coordinates[:, :, row])
-    bands = pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64()))
+    lists = pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), bands).cast(pa.list_(pa.int64()))
     return pa.StructArray.from_arrays(
-        [pa.array(sizes.astype(np.int64)), pa.array(_classes(sets), mask=sizes == 0), bands], ["n_shingles", "class", "bands"]
+        [pa.array(sizes.astype(np.int64)), pa.array(_classes(sets), mask=sizes == 0), lists], ["n_shingles", "class", "bands"]
     )
 
 
-def shingle_summary(text: str, words: int) -> Column:
+def shingle_summary(text: str, words: int, percent: int) -> Column:
+    bands, rows = banding(percent)
+
     @F.arrow_udf(T.StructType().add("n_shingles", "long").add("class", "long").add("bands", T.ArrayType(T.LongType())))
     def summary(column: pa.Array) -> pa.Array:
         kind = pa.struct([("n_shingles", pa.int64()), ("class", pa.int64()), ("bands", pa.list_(pa.int64()))])
-        return sliced(lambda part: _shingle_sets(part, words), column, kind)
+        return sliced(lambda part: _shingle_sets(part, words, bands, rows), column, kind)
 
     return summary(text)
 
@@ -115,18 +131,17 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
 def shared_buckets(classes: DataFrame) -> DataFrame:
     """The buckets with several classes: one row per class and bucket, with the keys of the next two bands.
 
-    `ties` tells how well connected a class is. Classes that share a single bucket are
-    left out; alike ones share about half of the bands.
+    `ties` tells how well connected a class is.
     """
     rows = (
         classes.select("class", F.posexplode("bands").alias("band", "bucket"), "bands")
-        .select("class", "bucket", *(F.element_at("bands", (F.col("band") + step) % BANDS + 1).alias(f"band_{step}") for step in (1, 2)))
+        .select("class", "bucket", *(F.element_at("bands", (F.col("band") + step) % F.size("bands") + 1).alias(f"band_{step}") for step in (1, 2)))
         .withColumn("members", F.count("*").over(Window.partitionBy("bucket")))
         .where("members > 1")
     )
     rows = stored(rows, "near-duplicate-buckets")
-    ties = rows.groupBy("class").agg(F.sum("members").alias("ties"), F.count("*").alias("buckets")).where("buckets > 1")
-    return stored(rows.drop("members").join(ties.drop("buckets"), "class"), "near-duplicate-buckets")
+    ties = rows.groupBy("class").agg(F.sum("members").alias("ties"))
+    return stored(rows.drop("members").join(ties, "class"), "near-duplicate-buckets")
 
 
 def first_pairs(buckets: DataFrame) -> DataFrame:
@@ -240,13 +255,9 @@ def _pairs(rows: DataFrame) -> DataFrame:
 def links(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The pairs whose full shingle sets have a Jaccard similarity of at least `percent` in a hundred."""
     for side in ("a", "b"):
-        known = (F.col("class").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("bands").alias(f"bands_{side}"))
-        pairs = pairs.join(classes.select(*known), side)
-    # Sets of very different size can't be that similar; alike sets agree in about half of the bands.
-    likely = pairs.where(
-        (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        & (F.size(F.array_intersect("bands_a", "bands_b")) > 1)
-    ).select("a", "b")
+        pairs = pairs.join(classes.select(F.col("class").alias(side), F.col("n_shingles").alias(f"n_{side}")), side)
+    # Sets of very different size can't be that similar.
+    likely = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent).select("a", "b")
     for side in ("a", "b"):
         likely = likely.join(sets.select(F.col("class").alias(side), F.col("items").alias(f"items_{side}")), side)
     both = F.size(F.array_intersect("items_a", "items_b"))
@@ -286,7 +297,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     count only where a component has no other. text_key is xxhash64 of the text.
     """
     docs = docs.select("doc_id", "text")
-    summary = docs.select("doc_id", F.xxhash64("text").alias("text_key"), shingle_summary("text", words).alias("summary"))
+    summary = docs.select("doc_id", F.xxhash64("text").alias("text_key"), shingle_summary("text", words, percent).alias("summary"))
     summary = stored(summary.select("doc_id", "text_key", "summary.*"), "near-duplicate-summaries")
     classes = summary.where("class is not null").groupBy("class")
     classes = classes.agg(*(F.any_value(c).alias(c) for c in ("n_shingles", "bands")), F.min("doc_id").alias("first_id"))
@@ -318,11 +329,11 @@ def one_of_each_group(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     alone = groups.where("group_key is null").select("doc_id", "text_key", F.lit(False).alias("once"))
     first = groups.where("group_key is not null").groupBy("group_key").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("row"))
     stay = alone.distinct().unionByName(first.select("row.doc_id", "row.text_key", F.lit(True).alias("once")))
-    stay = stay.select(F.col("doc_id").alias("_stay_id"), F.col("text_key").alias("_stay_key"), F.col("once").alias("_once"))
-    same = docs["doc_id"].eqNullSafe(F.col("_stay_id")) & (F.xxhash64(docs["text"]) == F.col("_stay_key"))
-    repeats = Window.partitionBy("_stay_id", "_stay_key").orderBy("_once")
-    kept = docs.join(stay, same).withColumn("_repeat", F.row_number().over(repeats))
-    return kept.where("not _once or _repeat = 1").select(*docs.columns)
+    # Documents travel in one column, so that none of theirs can clash with those needed here.
+    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
+    kept = rows.join(stay, rows["id"].eqNullSafe(stay["doc_id"]) & (rows["key"] == stay["text_key"]))
+    kept = kept.withColumn("repeat", F.row_number().over(Window.partitionBy("id", "key").orderBy("once")))
+    return kept.where("not once or repeat = 1").select("document.*")
 
 
 def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
