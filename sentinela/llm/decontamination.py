@@ -33,6 +33,8 @@ OVERLAP, OVERLAP_WITH_ANSWER = 0.75, 0.5
 # Words in more than this share of the half passages don't take part in the search, but for each item's rarest.
 COMMON, RAREST = 0.05, 8
 LEAST_WORDS = 8
+# Shorter items are looked for word for word only, from so many words on; still shorter ones occur by chance.
+LEAST_SHORT = 4
 # A block holds so many items at most, the longest with no more than twice the words of the shortest.
 ITEMS = 200
 # Latent directions beyond those of the items, as a share of the number of items.
@@ -287,10 +289,45 @@ def leaks_in(text: Column | str, benches: list[Benchmark]) -> Column:
     return searched(F.lower(text))
 
 
+def _short_items(benchmark: DataFrame) -> dict[int, dict[int, int]]:
+    """Items of LEAST_SHORT to LEAST_WORDS - 1 words: by their number of words, the item of each hashed sequence."""
+    rows = _distinct_items(benchmark).where(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).between(LEAST_SHORT, LEAST_WORDS - 1))
+    found: dict[int, dict[int, int]] = {}
+    for row in rows.collect():
+        words = column_words(pa.array([row.text]))
+        found.setdefault(len(words.hashes), {})[int(shingles(words, len(words.hashes)).hashes[0])] = row.item_id
+    return found
+
+
+def short_copies_in(text: Column | str, items: dict[int, dict[int, int]]) -> Column:
+    """The short items that a text holds word for word, as an array of item_id."""
+
+    def search(part: pa.Array) -> pa.Array:
+        words = column_words(part)
+        found: list[set[int]] = [set() for _ in range(len(part))]
+        for size, wanted in items.items():
+            runs = shingles(words, size)
+            for hit in np.flatnonzero(np.isin(runs.hashes, np.fromiter(wanted, np.uint64, len(wanted)))):
+                found[int(np.searchsorted(runs.offsets, hit, "right")) - 1].add(wanted[int(runs.hashes[hit])])
+        return pa.array([sorted(ids) for ids in found], pa.list_(pa.int64()))
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def searched(column: pa.Array) -> pa.Array:
+        return sliced(search, column, pa.list_(pa.int64()))
+
+    return searched(F.lower(text))
+
+
+def _distinct_items(benchmark: DataFrame, answer: str | None = None) -> DataFrame:
+    """One row per text in lower case: the least item_id, all item_ids, and the answer of the least one."""
+    answers = [F.lower(F.min_by(answer, "item_id")).alias(answer)] if answer else []
+    items = benchmark.where("text IS NOT NULL").groupBy(F.lower("text").alias("text"))
+    return items.agg(F.min("item_id").alias("item_id"), F.collect_set("item_id").alias("same"), *answers)
+
+
 def learned_benchmarks(docs: DataFrame, benchmark: DataFrame, answer: str | None = None) -> Iterator[list[Benchmark]]:
     """The benchmark (item_id, text and perhaps a column of answers) in blocks, several for each pass, with weights and latent spaces learned from docs."""
-    columns = ["item_id", *(F.lower(name).alias(name) for name in ("text", answer) if name)]
-    rows = benchmark.select(*columns).dropDuplicates(["text"]).orderBy(F.length("text"), "item_id", "text").toLocalIterator()
+    rows = _distinct_items(benchmark, answer).drop("same").orderBy(F.length("text"), "item_id", "text").toLocalIterator()
     while part := list(islice(rows, PASS_ITEMS)):
         if benches := read_benchmark(part, ("item_id", "text", answer)):
             _learn_weights(docs, benches)
@@ -301,8 +338,9 @@ def learned_benchmarks(docs: DataFrame, benchmark: DataFrame, answer: str | None
 def find_leaks(docs: DataFrame, benchmark: DataFrame, answer: str | None = None) -> DataFrame:
     """Rows doc_id, item_id and overlap for every document (doc_id, text) that holds a benchmark item.
 
-    Null and empty texts hold none, and items of fewer than LEAST_WORDS words are not
-    looked for. Repeated documents give repeated rows. `answer` names a column of the
+    Null and empty texts hold none. Items of fewer than LEAST_WORDS words are only found
+    word for word, and those of fewer than LEAST_SHORT not at all. Items with equal texts
+    are all reported. Repeated documents give repeated rows. `answer` names a column of the
     benchmark with the answers; by default an item's last sentence is its answer.
     """
     kind = T.StructType().add("doc_id", docs.schema["doc_id"].dataType).add("item_id", "long").add("overlap", "double")
@@ -310,7 +348,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, answer: str | None = None)
     for benches in learned_benchmarks(docs, benchmark, answer):
         leaks = docs.select("doc_id", F.explode(leaks_in("text", benches)).alias("leak"))
         found = found.unionByName(leaks.select("doc_id", "leak.*"))
-    return found
+    if short := _short_items(benchmark):
+        copies = docs.select("doc_id", F.explode(short_copies_in("text", short)).alias("item_id"))
+        found = found.unionByName(copies.withColumn("overlap", F.lit(1.0)))
+    repeated = _distinct_items(benchmark).where(F.size("same") > 1).select("item_id", "same")
+    every = F.explode(F.coalesce("same", F.array("item_id")))
+    return found.join(repeated, "item_id", "left").select("doc_id", every.alias("item_id"), "overlap")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, answer: str | None = None) -> DataFrame:
@@ -318,6 +361,8 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, answer: str | None = No
     kept = docs
     for benches in learned_benchmarks(docs, benchmark, answer):
         kept = kept.where(F.size(leaks_in("text", benches)) == 0)
+    if short := _short_items(benchmark):
+        kept = kept.where(F.size(short_copies_in("text", short)) == 0)
     return kept
 
 

@@ -75,6 +75,28 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_pairs_that_share_a_single_band_are_compared(spark):
+    # Longer texts with about as many changes as the percentage allows, each pair on its own.
+    texts, rng = [], random.Random(8)
+    for seed in range(150):
+        words = [f"w{seed}x{i}" for i in range(240)]
+        copy = list(words)
+        for at in rng.sample(range(3, 237), rng.randrange(6, 14)):
+            copy[at] = "new" + str(rng.random())
+        texts += [" ".join(words), " ".join(copy)]
+    for percent in (85, 80):
+        sets = shingle_sets(texts, 3)
+        near = {i for i in range(0, 300, 2) if 100 * len(sets[i] & sets[i + 1]) >= percent * len(sets[i] | sets[i + 1])}
+        found = near_duplicates.near_duplicate_groups(table(spark, texts), percent=percent).where("component_id < doc_id").collect()
+        assert 20 < len(near) < 150 and {r.component_id for r in found} == near
+
+
+def test_bands_follow_the_percentage():
+    for percent in (50, 70, 80, 85, 95, 100):
+        bands, rows = near_duplicates.banding(percent)
+        assert (1 - (percent / 100) ** rows) ** bands <= near_duplicates.MISSED and bands * rows <= near_duplicates.COORDINATES
+
+
 def test_blocks_find_the_components_that_all_pairs_do():
     rng = random.Random(5)
     sets = [sorted(set(range(i % 3 * 1000, i % 3 * 1000 + 60)) - set(rng.sample(range(3000), 150)) | {9000 + i}) for i in range(90)]
@@ -128,6 +150,16 @@ def test_toxicity_and_quality_on_held_out_rows(spark):
     assert toxicity.fit_examples(docs, labels.limit(0)) is None and quality.fit_quality(docs, labels.limit(0)) is None
 
 
+def test_insults_of_a_small_sample_are_indexed(spark):
+    # Made-up insults, each in ten toxic texts and in no clean one.
+    texts = [sentence(i, 40) + (f" vile{'abcdefghijklm'[i // 2 % 13]}word" if i % 2 else "") for i in range(300)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(260)], "doc_id long, toxic int")
+    docs = table(spark, texts)
+    index = toxicity.fit_examples(docs, labels)
+    rows = docs.where("doc_id >= 260").select("doc_id", toxicity.toxicity("text", index)["score"].alias("score")).collect()
+    assert all((r.score >= toxicity.TOXIC) == (r.doc_id % 2 == 1) for r in rows)
+
+
 def test_nearest_examples_match_full_search(spark):
     texts = [sentence(i, 12) + (" nastyword" if i % 2 else "") for i in range(300)]
     labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, toxic int")
@@ -189,6 +221,15 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_and_repeated_items_are_reported(spark):
+    seven, long = "ba lan co mer di nos fu", sentence(950, 30)
+    docs = table(spark, [sentence(1, 40) + " " + seven.upper() + " " + sentence(2, 9), sentence(3, 40) + " " + long, sentence(4, 50), None])
+    benchmark = spark.createDataFrame([(1, seven), (2, seven), (3, long), (4, long.upper()), (5, "balan"), (6, None), (7, "ba lan co mer di nos ge")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.overlap) for r in decontamination.find_leaks(docs, benchmark).collect()} == {(0, 1, 1.0), (0, 2, 1.0), (1, 3, 1.0), (1, 4, 1.0)}
+    assert sorted(r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()) == [2, 3]
+    assert decontamination.find_leaks(docs, benchmark.where("item_id < 3")).count() == 2
+
+
 def test_all_copies_are_found_whatever_the_size_of_the_benchmark(spark):
     rng = random.Random(6)
     words = ["".join(rng.choices("abcdefghij", k=4)) for _ in range(4000)]
