@@ -22,10 +22,10 @@ TELLING_CHARS = 200
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and longer texts of no known language."""
-    found = F.col("_found")
-    rows = docs.withColumn("_found", identify_language("text", fit_languages(docs)))
-    unclear = (found["ambiguous"] | found["foreign"]) & (F.char_length("text") >= TELLING_CHARS)
-    return rows.where((found["lang"] != UNDETERMINED) & ~unclear).drop("_found")
+    found = F.col("found")
+    rows = docs.select(F.struct("*").alias("document"), identify_language("text", fit_languages(docs)).alias("found"))
+    unclear = (found["ambiguous"] | found["foreign"]) & (F.char_length("document.text") >= TELLING_CHARS)
+    return rows.where((found["lang"] != UNDETERMINED) & ~unclear).select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
