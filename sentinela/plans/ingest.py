@@ -178,6 +178,11 @@ def lateness_histogram(spark: SparkSession, base: str) -> DataFrame:
     return L.lateness_histogram(read_post_lines(spark, base))
 
 
+def coordinated_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of accounts that keep reposting the same originals within an hour of each other."""
+    return L.coordinated_accounts(read_post_lines(spark, base))
+
+
 # The SQL below states the same results for DuckDB over views named after the tables.
 
 _PIECES_CTE = r"""
@@ -431,3 +436,13 @@ SELECT CAST(floor(delay_ms / 600000) * 10 AS BIGINT) AS delay_bucket_min, count(
        max(delay_ms) AS max_delay_ms
 FROM d GROUP BY 1
 """
+
+COORDINATED_ACCOUNTS_SQL = f"""
+WITH {_PIECES_CTE}, {_REPOSTS_CTE},
+own AS (SELECT DISTINCT * FROM reposts WHERE source_id IS NOT NULL AND user_id IS NOT NULL),
+shared AS (
+  SELECT DISTINCT a.user_id AS account_a, b.user_id AS account_b, source_id
+  FROM own a JOIN own b USING (source_id) WHERE a.user_id < b.user_id AND abs(a.timestamp_ms - b.timestamp_ms) <= 3600000
+)
+SELECT account_a, account_b, count(*) AS shared FROM shared GROUP BY ALL HAVING count(*) >= 3
+"""

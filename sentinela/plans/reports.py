@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sentinela.operators import incidents
 from sentinela.operators import reports as R
+from sentinela.operators.publishing import AREA, open_incidents
 from sentinela.sources.tables import read_events
 
 # Parameters the dashboard uses by default.
@@ -470,6 +471,43 @@ def group_incidents(spark: SparkSession, base: str) -> DataFrame:
     return incidents.group_incidents(read_events(spark, base))
 
 
+def publish_open_incidents(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly incident counts for publication, each in the finest area with at least five reporting accounts."""
+    return open_incidents(read_events(spark, base))
+
+
+def _level_sql(depth: int, parts: tuple[str, ...] = AREA) -> str:
+    """The cells of one area level, and the rows that go on to the level above."""
+    key = ", ".join(("month", "category_name", *parts[:depth]))
+    same = " AND ".join(f"c.{name} = r.{name}" for name in ("month", "category_name", *parts[:depth]))
+    here, above = f"rows_{depth}", f"rows_{depth - 1}"
+    return f"""
+cells_{depth} AS (
+  SELECT {key}, count(*) AS events, count(DISTINCT sender_id) AS senders FROM {here}
+  WHERE {parts[depth - 1]} IS NOT NULL GROUP BY {key} HAVING count(DISTINCT sender_id) >= 5
+),
+{above} AS (
+  SELECT r.* REPLACE (NULL AS {parts[depth - 1]}) FROM {here} r WHERE NOT EXISTS (FROM cells_{depth} c WHERE {same})
+)"""
+
+
+PUBLISH_OPEN_INCIDENTS_SQL = f"""
+WITH named AS (
+  SELECT strftime(make_timestamp(timestamp_ms * 1000), '%Y-%m') AS month, category_name, country,
+         replace(state, 'State of ', '') AS rep_state, city, neighborhood, sender_id
+  FROM incident_events
+  WHERE category_name IS NOT NULL AND country IS NOT NULL AND sender_id IS NOT NULL AND timestamp_ms IS NOT NULL
+),
+rows_4 AS (
+  SELECT * REPLACE (CASE WHEN rep_state IS NOT NULL THEN city END AS city,
+                    CASE WHEN rep_state IS NOT NULL AND city IS NOT NULL THEN neighborhood END AS neighborhood)
+  FROM named
+),{",".join(_level_sql(depth) for depth in (4, 3, 2, 1))}
+SELECT month, category_name, country, rep_state, city, neighborhood, events, senders
+FROM ({" UNION ALL BY NAME ".join(f"SELECT * FROM cells_{depth}" for depth in (4, 3, 2, 1))})
+"""
+
+
 def category_reach(spark: SparkSession, base: str) -> DataFrame:
     """Events, distinct reporting accounts and summed followers per category."""
     return R.category_reach(read_events(spark, base))

@@ -26,6 +26,7 @@ CASES = [
     (P.parse_posts, P.PARSE_POSTS_SQL),
     (P.track_keywords, P.TRACK_KEYWORDS_SQL),
     (P.lateness_histogram, P.LATENESS_HISTOGRAM_SQL),
+    (P.coordinated_accounts, P.COORDINATED_ACCOUNTS_SQL),
 ]
 
 

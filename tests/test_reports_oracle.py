@@ -11,6 +11,7 @@ from tests.conftest import assert_same_rows, data_dir, duck
 CASES = [
     (P.events_by_state, P.EVENTS_BY_STATE_SQL, True),
     (P.category_surges, P.CATEGORY_SURGES_SQL, False),
+    (P.publish_open_incidents, P.PUBLISH_OPEN_INCIDENTS_SQL, False),
     (P.events_by_state_category, P.EVENTS_BY_STATE_CATEGORY_SQL, True),
     (P.daily_category_counts, P.DAILY_CATEGORY_COUNTS_SQL, True),
     (P.daily_category_counts_last_30_days, P.DAILY_CATEGORY_COUNTS_LAST_30_DAYS_SQL, True),
