@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela.operators import enrich as EN
+from sentinela.operators import history as H
+from sentinela.operators import posts as PO
 from sentinela.operators import reports as R
 from sentinela.plans.ingest import _EVENT_LIST, _LATEST, _ORIGINAL_CTE, _PIECES_CTE
 from sentinela.plans.reports import EVENTS_BY_STATE_SQL, STATE_CATEGORY
 from sentinela.plans.tables import PURGE_PATTERN
-from sentinela.sources.tables import language_setting, read_post_lines, read_settings, table_path
+from sentinela.sources.tables import language_setting, read_events, read_post_lines, read_settings, table_path
 from sentinela.streaming.jobs import _enriched_cte, enrich_pending
 from sentinela.streaming.store import ENRICHED_SCHEMA, VersionStore
 from sentinela.workspace import new_location
@@ -93,6 +95,16 @@ def apply_delete_notices(spark: SparkSession, base: str) -> DataFrame:
     return store.compact().current()
 
 
+def event_history(spark: SparkSession, base: str) -> DataFrame:
+    """Store every past state of the event table while the relay lines arrived, and return it."""
+    lang = language_setting(read_settings(spark, base))
+    posts = PO.unwrap_reposts(PO.filter_language(PO.posts(read_post_lines(spark, base)), lang))
+    history = H.event_history(read_events(spark, base), PO.posts_to_events(posts, keep=("received_at",)))
+    location = new_location(spark, "event-history")
+    history.write.parquet(location)
+    return spark.read.schema(history.schema).parquet(location)
+
+
 INGEST_ENRICH_REPORT_SQL = f"WITH {_enriched_cte()} {EVENTS_BY_STATE_SQL.replace('incident_events', 'enriched')}"
 
 APPLY_DELETE_NOTICES_SQL = f"""
