@@ -11,7 +11,6 @@ the examples themselves, each left out of its own search.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -27,9 +26,9 @@ from sentinela.llm.textarrays import ALPHABETIC, column_words, distinct, sliced
 PER_LABEL = 4000
 MAX_WORDS = 4096
 MIN_EXAMPLES = 4
-# Words are kept if their chi-squared statistic for the label is at least this, or in small
-# samples at least what chance would hardly give to more than BY_CHANCE of their words.
-MIN_EVIDENCE, BY_CHANCE = 20.0, 5
+# Words are kept if their chi-squared statistic for the label is at least this. It grows with the
+# number of examples, so samples of fewer than FULL_SAMPLE ask for proportionally less.
+MIN_EVIDENCE, FULL_SAMPLE = 20.0, 1000
 NEIGHBOURS = 15
 BLOCK = 64
 # Searched before the others, to learn how near the neighbours are at least.
@@ -150,10 +149,9 @@ def fit_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_l
     total, difference = ones + zeros, one * zeros - zero * ones
     evidence = total * difference * difference / (F.lit(float(ones)) * zeros * F.col("both") * (total - F.col("both") + 1))
     counted = words.groupBy("word").agg(F.sum(label).alias("one"), F.count("*").alias("both")).where(F.col("both") >= MIN_EXAMPLES)
-    by_chance = 2 * math.log(max(1.0, counted.count() / BY_CHANCE))
     telling = (
         counted.withColumn("evidence", evidence)
-        .where(F.col("evidence") >= min(MIN_EVIDENCE, by_chance))
+        .where(F.col("evidence") >= MIN_EVIDENCE * min(1.0, total / FULL_SAMPLE))
         .orderBy(F.desc("evidence"), "word")
         .limit(MAX_WORDS)
         .toPandas()
