@@ -1,4 +1,4 @@
-"""Connected components of a link table that is too large for one machine."""
+"""Connected components and ranks of a link table that is too large for one machine."""
 
 from __future__ import annotations
 
@@ -44,3 +44,40 @@ def connected_components(links: DataFrame) -> DataFrame:
             return current.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
                 current.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
         mark = new_mark
+
+
+def link_ranks(links: DataFrame, damping: float = 0.85, error: float = 1e-4) -> DataFrame:
+    """(node, score, followers) for every node of `links` (a, b), where a passes its score on to the nodes b it leads to.
+
+    A node's score is its share of `1 - damping`, plus `damping` times what it receives: each
+    node divides its score equally among the nodes that it leads to, and those that lead
+    nowhere divide theirs among all. Scores add up to 1. `followers` counts the nodes that
+    lead to a node. Null nodes, repeated links and links to oneself are ignored.
+
+    What nodes without links give to all raises every score by one factor, so it is left to
+    the final division by the sum. Until then each node starts with 1 and passes only its last
+    gain on. All further gains together are at most the last ones times damping / (1 - damping),
+    and no node has less than 1, so the loop ends when that product is below half the relative
+    error allowed. Every step's gains are written to the session's shared folder.
+    """
+    spark, folder = links.sparkSession, new_location(links.sparkSession, "ranks")
+    links.where("a <> b").select("a", "b").distinct().write.parquet(f"{folder}/links")
+    links = spark.read.schema(links.select("a", "b").schema).parquet(f"{folder}/links")
+    shares = links.groupBy("a").agg((F.lit(damping) / F.count("*")).alias("share"))
+    links.join(shares, "a").write.parquet(f"{folder}/shares")
+    shares = spark.read.parquet(f"{folder}/shares")
+    followers = links.select(F.col("b").alias("node"), F.lit(1).alias("n")).unionByName(links.select(F.col("a").alias("node"), F.lit(0).alias("n")))
+    gains = followers.groupBy("node").agg(F.sum("n").alias("followers"), F.lit(1.0).alias("gain"))
+    step = 0
+    while True:
+        gains.write.parquet(f"{folder}/gains/step={step}")
+        gains = spark.read.parquet(f"{folder}/gains/step={step}")
+        left = gains.agg(F.sum("gain")).first()[0] or 0.0
+        if left * damping / (1 - damping) <= error / 2:
+            break
+        passed = shares.join(gains.select(F.col("node").alias("a"), "gain"), "a")
+        gains = passed.groupBy(F.col("b").alias("node")).agg(F.lit(0).cast("long").alias("followers"), F.sum(F.col("gain") * F.col("share")).alias("gain"))
+        step += 1
+    scores = spark.read.parquet(f"{folder}/gains").groupBy("node").agg(F.sum("gain").alias("score"), F.sum("followers").alias("followers"))
+    total = scores.agg(F.sum("score")).first()[0]
+    return scores.select("node", (F.col("score") / F.lit(total)).alias("score"), "followers")

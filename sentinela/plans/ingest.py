@@ -183,6 +183,11 @@ def coordinated_accounts(spark: SparkSession, base: str) -> DataFrame:
     return L.coordinated_accounts(read_post_lines(spark, base))
 
 
+def rank_influential_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts by how far others pass on their posts, directly and through further accounts."""
+    return L.influential_accounts(read_post_lines(spark, base))
+
+
 # The SQL below states the same results for DuckDB over views named after the tables.
 
 _PIECES_CTE = r"""
