@@ -1,8 +1,8 @@
 """Chat formatting: records of many layouts become one marked-up training text.
 
-A record's layout is recognised by the hash of its nested field paths. Each known hash
-selects a declarative mapping from the record's fields to canonical turns of a role
-and a text. Turns are then written with control strings around them; control strings
+A record's layout is recognised by the hash of its nested field paths, without those
+that the layout doesn't need. Each known hash selects a declarative mapping from the
+record's fields to canonical turns of a role and a text. Turns are then written with control strings around them; control strings
 inside roles and texts are escaped so that reading the output gives every turn back
 exactly. A loss span marks the assistant's text in each formatted turn.
 """
@@ -26,27 +26,34 @@ TURN = T.ArrayType(T.StructType().add("role", "string").add("text", "string"))
 class Layout:
     """Where a record keeps its turns.
 
-    `fields` are its paths. Either `each` names a list whose items have `role` and
-    `text`, or the record itself has them and is one turn, or `turns` lists (role,
-    field names) pairs; several fields are joined by an empty line, and such a turn
-    without any text is left out.
+    `fields` are its paths. `turns` lists (role, field names) pairs; several fields are
+    joined by an empty line, and such a turn without any text is left out. Behind these,
+    `each` names a list whose items have `role` and `text`; with `parts`, a text may also
+    be a list of parts, whose texts are joined likewise. A record that has `role` and
+    `text` itself is one turn.
     """
 
     fields: tuple[str, ...]
     each: str = ""
     role: str = ""
     text: str = ""
+    parts: bool = False
     turns: tuple[tuple[str, tuple[str, ...]], ...] = ()
 
 
 LAYOUTS = (
     Layout(("role", "text"), role="role", text="text"),
     Layout(("messages[].role", "messages[].content"), each="messages", role="role", text="content"),
+    Layout(("messages[].role", "messages[].content[].text"), each="messages", role="role", text="content", parts=True),
+    Layout(("system", "messages[].role", "messages[].content"), turns=(("system", ("system",)),), each="messages", role="role", text="content"),
+    Layout(("system", "messages[].role", "messages[].content[].text"), turns=(("system", ("system",)),), each="messages", role="role", text="content", parts=True),
     Layout(("conversations[].from", "conversations[].value"), each="conversations", role="from", text="value"),
     Layout(("turns[].role", "turns[].text"), each="turns", role="role", text="text"),
     Layout(("prompt", "response"), turns=(("user", ("prompt",)), ("assistant", ("response",)))),
     Layout(("prompt", "completion"), turns=(("user", ("prompt",)), ("assistant", ("completion",)))),
     Layout(("instruction", "output"), turns=(("user", ("instruction",)), ("assistant", ("output",)))),
+    Layout(("instruction", "response"), turns=(("user", ("instruction",)), ("assistant", ("response",)))),
+    Layout(("instruction", "input", "response"), turns=(("user", ("instruction", "input")), ("assistant", ("response",)))),
     Layout(("instruction", "input", "output"), turns=(("user", ("instruction", "input")), ("assistant", ("output",)))),
     Layout(("system", "prompt", "response"), turns=(("system", ("system",)), ("user", ("prompt",)), ("assistant", ("response",)))),
 )
@@ -59,7 +66,8 @@ def fingerprint_paths(paths: set[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
 
 
-_MEANT = {path for layout in LAYOUTS for path in layout.fields}
+# Layouts that name more fields come first, then those whose texts are in parts, then lists of turns.
+_BY_DETAIL = sorted(LAYOUTS, key=lambda layout: (len(layout.fields), layout.parts, bool(layout.each)), reverse=True)
 
 
 def _paths(value: object, at: str = "") -> set[str]:
@@ -70,17 +78,21 @@ def _paths(value: object, at: str = "") -> set[str]:
     return {at}
 
 
+def _schema(record: str | None) -> str | None:
+    try:
+        value = json.loads(record or "")
+        paths = _paths(value) if isinstance(value, dict) else None
+    except (ValueError, RecursionError):
+        return None
+    if paths is None:
+        return None
+    return fingerprint_paths(next((set(layout.fields) for layout in _BY_DETAIL if paths.issuperset(layout.fields)), paths))
+
+
 @F.arrow_udf(T.StringType())
 def schema_fingerprint(column: pa.Array) -> pa.Array:
-    """The fingerprint of each JSON record's fields; fields that no layout knows don't count. Null if it is no object."""
-    out = []
-    for record in column.to_pylist():
-        try:
-            value = json.loads(record or "")
-        except ValueError:
-            value = None
-        out.append(fingerprint_paths(_paths(value) & _MEANT) if isinstance(value, dict) else None)
-    return pa.array(out, pa.string())
+    """The fingerprint of the fields of the most detailed layout that each JSON record has, or of all its fields. Null if it is no object."""
+    return pa.array(map(_schema, column.to_pylist()), pa.string())
 
 
 def _role(name: Column) -> Column:
@@ -88,27 +100,48 @@ def _role(name: Column) -> Column:
     return F.coalesce(F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))[known], known)
 
 
+def _listed(record: Column, layout: Layout) -> Column:
+    """The turns in a record's list."""
+
+    def items(text: T.DataType) -> Column:
+        item = T.StructType().add(layout.role, "string").add(layout.text, text)
+        return F.from_json(record, T.StructType().add(layout.each, T.ArrayType(item)))[layout.each]
+
+    plain = items(T.StringType())
+    if not layout.parts:
+        return F.transform(plain, lambda x: F.struct(_role(x[layout.role]).alias("role"), x[layout.text].alias("text")))
+
+    def joined(x: Column, other: Column) -> Column:
+        parts = other[layout.text]
+        text = F.when(parts.isNotNull(), F.concat_ws("\n\n", parts["text"])).otherwise(x[layout.text])
+        return F.struct(_role(x[layout.role]).alias("role"), text.alias("text"))
+
+    return F.zip_with(plain, items(T.ArrayType(T.StructType().add("text", "string"))), joined)
+
+
 def _mapped(record: Column, layout: Layout) -> Column:
     """The turns of JSON records that have the layout."""
-    if layout.each:
-        item = T.StructType().add(layout.role, "string").add(layout.text, "string")
-        items = F.from_json(record, T.StructType().add(layout.each, T.ArrayType(item)))[layout.each]
-        return F.transform(items, lambda x: F.struct(_role(x[layout.role]).alias("role"), x[layout.text].alias("text")))
-    if layout.role:
+    if layout.role and not layout.each:
         turn = F.from_json(record, T.StructType().add(layout.role, "string").add(layout.text, "string"))
         return F.array(F.struct(turn[layout.role].alias("role"), turn[layout.text].alias("text")))
+    if not layout.turns:
+        return _listed(record, layout)
     fields = {name: F.get_json_object(record, f"$.{name}") for _, names in layout.turns for name in names}
     turns = []
     for role, names in layout.turns:
         text = F.concat_ws("\n\n", *(F.when(fields[name] != "", fields[name]) for name in names))
         turns.append(F.struct(F.lit(role).alias("role"), text.alias("text")))
-    return F.filter(F.array(*turns), lambda turn: turn["text"] != "")
+    first = F.filter(F.array(*turns), lambda turn: turn["text"] != "")
+    return F.concat(first, _listed(record, layout)) if layout.each else first
 
 
-def canonical_turns(record: Column | str) -> Column:
-    """The turns of a JSON record of any known layout; null for records of unknown layout and for text that is no record."""
+def canonical_turns(record: Column | str, schema: Column | None = None) -> Column:
+    """The turns of a JSON record of any known layout; null for records of unknown layout and for text that is no record.
+
+    `schema` is the record's fingerprint, if it is known already.
+    """
     record = F.col(record) if isinstance(record, str) else record
-    found, turns = schema_fingerprint(record), F.lit(None).cast(TURN)
+    found, turns = schema_fingerprint(record) if schema is None else schema, F.lit(None).cast(TURN)
     for layout in LAYOUTS:
         turns = F.when(found == fingerprint_paths(set(layout.fields)), _mapped(record, layout)).otherwise(turns)
     return turns
@@ -156,11 +189,14 @@ def read_turn(formatted: Column) -> Column:
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
-    """One row per turn of (conv_id, turn, record): conv_id, turn, formatted, loss_start and loss_length.
+    """One row per turn of (conv_id, turn, record): conv_id, turn, schema, formatted, loss_start and loss_length.
 
-    A record of unknown layout gives no row. A conversation's training text is its formatted turns in order of turn. They stay
+    A record without turns gives one row as well, whose `formatted` is null: it has an unknown
+    layout, which `schema` identifies, or no text, or is no JSON object and has no schema.
+    A conversation's training text is its formatted turns in order of turn. They stay
     rows, so a conversation of any length is never held whole.
     """
-    canonical = turns.select("conv_id", "turn", F.explode(canonical_turns("record")).alias("said"))
-    formatted = canonical.select("conv_id", "turn", format_turn(F.col("said.role"), F.col("said.text")).alias("out"))
-    return formatted.select("conv_id", "turn", "out.*")
+    known = turns.select("conv_id", "turn", "record", schema_fingerprint("record").alias("schema"))
+    canonical = known.select("conv_id", "turn", "schema", F.explode_outer(canonical_turns("record", F.col("schema"))).alias("said"))
+    out = F.when(F.col("said").isNotNull(), format_turn(F.col("said.role"), F.col("said.text"))).alias("out")
+    return canonical.select("conv_id", "turn", "schema", out).select("conv_id", "turn", "schema", "out.*")

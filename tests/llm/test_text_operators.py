@@ -294,9 +294,14 @@ def test_chat_layouts_and_control_strings(spark):
         '{"instruction": "a", "input": "", "output": "b"}',
         '{"prompt": "a", "response": "b"}',
     ]
+    records += [
+        '{"messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": "b"}], "prompt": "a", "source": {"id": 1}}',
+        '{"instruction": "a", "response": "b", "score": 2}',
+        '{"messages": [{"role": "user", "content": [{"type": "text", "text": "a"}]}, {"role": "assistant", "content": "b"}]}',
+    ]
     rows = spark.createDataFrame([(r,) for r in [*records, "no record", None, '{"other": 1}']], "record string")
     found = [r[0] and [tuple(t) for t in r[0]] for r in rows.select(chat.canonical_turns("record")).collect()]
-    assert found == [[("user", "a"), ("assistant", "b")]] * 4 + [None] * 3
+    assert found == [[("user", "a"), ("assistant", "b")]] * 7 + [None] * 3
     turns = spark.createDataFrame([("user", nasty), (nasty, ""), (None, None), ("assistant", nasty * 3)], "role string, text string")
     out = turns.select("role", "text", chat.format_turn(F.col("role"), F.col("text")).alias("f")).select("role", "text", "f.*", chat.read_turn(F.col("f.formatted")).alias("read"))
     for row in out.collect():
@@ -304,3 +309,21 @@ def test_chat_layouts_and_control_strings(spark):
         assert row.formatted.count(chat.END) == row.formatted.count(chat.BEGIN) == 1
         loss = row.formatted[row.loss_start - 1 :][: row.loss_length]
         assert re.sub(r"(?s)\\(.)", r"\1", loss) == (row.text if row.role == "assistant" else "")
+
+
+def test_chat_records_never_vanish(spark):
+    # Made-up chat records.
+    records = [
+        '{"system": "s", "messages": [{"role": "user", "content": [{"text": "a"}, {"type": "image"}, {"text": "b"}]}, {"role": "assistant", "content": "[1]"}]}',
+        '{"system": "s", "messages": [{"role": "user", "content": "a"}]}',
+        '{"question": "a", "answers": [{"value": "b"}]}',
+        '{"answers": [{"value": "c"}, {"value": ""}], "question": null}',
+        '{"messages": []}', '{"prompt": "", "response": ""}', "[]", "", None,
+    ]
+    turns = spark.createDataFrame([(i, 0, r) for i, r in enumerate(records)], "conv_id long, turn int, record string")
+    rows = chat.format_conversations(turns).select("*", chat.read_turn(F.col("formatted")).alias("said")).orderBy("conv_id").collect()
+    assert [(r.conv_id, *r.said) for r in rows if r.formatted] == [
+        (0, "system", "s"), (0, "user", "a\n\nb"), (0, "assistant", "[1]"), (1, "system", "s"), (1, "user", "a")]
+    lost = {r.conv_id: r.schema for r in rows if not r.formatted}
+    assert [*lost] == [2, 3, 4, 5, 6, 7, 8] and lost[2] == lost[3] != lost[4]
+    assert all(lost[i] for i in (2, 3, 4, 5)) and not any(lost[i] for i in (6, 7, 8))
