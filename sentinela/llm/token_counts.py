@@ -5,19 +5,25 @@ once. Distinct pre-tokens are taken in order, which walks their trie depth first
 best score and token count of every prefix on the current path are kept, so a prefix
 that many words share is computed once and memory is bounded by the longest word.
 The count at a word's end is stored for all its repeats.
+
+Models of other kinds than unigram hold no probabilities. Theirs are estimated from how
+often each piece occurs when the model itself cuts up the distinct words of a corpus.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from sentencepiece import SentencePieceProcessor
 
 from sentinela.llm.pieces import SPACE, parse_model, read_model
 from sentinela.llm.textarrays import sliced
@@ -27,22 +33,48 @@ REMEMBERED = 400_000
 _UNIGRAM, _NORMAL = 1, 1
 # What a character without a piece costs beyond the rarest piece, as in SentencePiece.
 _UNKNOWN_PENALTY = 10.0
+# How many pieces' worth of weight the expected frequencies have beside the counted ones.
+PRIOR = 1000
+
+
+def count_pieces(docs: DataFrame, model: bytes) -> tuple[int, ...]:
+    """How often the model uses each of its pieces in the distinct words of all texts of docs; empty for a unigram model."""
+    parsed = parse_model(model)
+    if parsed.trainer_spec.model_type == _UNIGRAM:
+        return ()
+    size = len(parsed.pieces)
+
+    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        original, counts = SentencePieceProcessor(model_proto=model), np.zeros(size, np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                ids = original.encode(batch.column(0).slice(start, 1000).to_pylist(), num_threads=1)
+                counts += np.bincount(np.fromiter(chain.from_iterable(ids), np.int64), minlength=size)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["piece", "n"])
+
+    words = docs.select(F.explode(F.split("text", " ")).alias("word")).distinct()
+    counts = dict.fromkeys(range(size), 0)
+    counts.update(words.mapInArrow(used, "piece bigint, n bigint").groupBy("piece").agg(F.sum("n")).collect())
+    return tuple(counts.values())
 
 
-def piece_scores(model: bytes) -> tuple[dict[str, float], bool]:
+def piece_scores(model: bytes, counts: tuple[int, ...] = ()) -> tuple[dict[str, float], bool]:
     """The log-probability of each piece, and whether unknown characters become bytes.
 
-    A unigram model has them in its file. The pieces of other models are ordered by
-    frequency, and Zipf's law gives a piece of rank r a probability in proportion to 1/r.
+    A unigram model has them in its file. For other models they come from `counts`. Their
+    pieces are ordered by frequency, so Zipf's law, by which a piece of rank r has a
+    probability in proportion to 1/r, stands in for counts that are small or not given.
     """
     parsed = parse_model(model)
     pieces = [p for p in parsed.pieces if p.type == _NORMAL]
     if parsed.trainer_spec.model_type == _UNIGRAM:
         scores = {p.piece: p.score for p in pieces}
     else:
-        total = math.log(sum(1 / rank for rank in range(1, len(pieces) + 1)))
+        seen = dict(zip((p.piece for p in parsed.pieces), counts))
+        whole, total = PRIOR + sum(counts), sum(1 / rank for rank in range(1, len(pieces) + 1))
         ranked = sorted(pieces, key=lambda p: -p.score)
-        scores = {p.piece: -math.log(rank) - total for rank, p in enumerate(ranked, 1)}
+        scores = {p.piece: math.log((seen.get(p.piece, 0) + PRIOR / rank / total) / whole) for rank, p in enumerate(ranked, 1)}
     return scores, parsed.trainer_spec.byte_fallback
 
 
@@ -90,16 +122,16 @@ class TokenCounter:
 
 
 @lru_cache(maxsize=2)
-def _counter(model: bytes) -> TokenCounter:
-    return TokenCounter(*piece_scores(model))
+def _counter(model: bytes, counts: tuple[int, ...]) -> TokenCounter:
+    return TokenCounter(*piece_scores(model, counts))
 
 
-def token_count(text: Column | str, model: bytes) -> Column:
-    """How many tokens a text has; 0 for a null or empty one."""
+def token_count(text: Column | str, model: bytes, counts: tuple[int, ...] = ()) -> Column:
+    """How many tokens a text has, given what `count_pieces` found; 0 for a null or empty text."""
 
     @F.arrow_udf(T.LongType())
     def counted(column: pa.Array) -> pa.Array:
-        return sliced(lambda part: pa.array(_counter(model).count(part.to_pylist()), pa.int64()), column, pa.int64(), limit=1 << 20)
+        return sliced(lambda part: pa.array(_counter(model, counts).count(part.to_pylist()), pa.int64()), column, pa.int64(), limit=1 << 20)
 
     return counted(text)
 
@@ -107,4 +139,5 @@ def token_count(text: Column | str, model: bytes) -> Column:
 def token_count_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The token count of every document under the model of TOKENIZER_DIR."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return docs.select("doc_id", token_count("text", read_model(spark)).alias("n_tokens"))
+    model = read_model(spark)
+    return docs.select("doc_id", token_count("text", model, count_pieces(docs, model)).alias("n_tokens"))

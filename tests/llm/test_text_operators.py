@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -190,8 +191,8 @@ def test_pieces_match_the_original_library_and_round_trip(spark):
     assert all(r.round_trip for r, t in zip(rows, texts) if "▁" not in (t or ""))
 
 
-def unigram(model: bytes) -> bytes:
-    changed, (scores, _) = pieces.ModelProto(), token_counts.piece_scores(model)
+def unigram(model: bytes, counts: tuple[int, ...]) -> bytes:
+    changed, (scores, _) = pieces.ModelProto(), token_counts.piece_scores(model, counts)
     changed.ParseFromString(model)
     changed.trainer_spec.model_type = 1
     for piece in changed.pieces:
@@ -202,9 +203,34 @@ def unigram(model: bytes) -> bytes:
 def test_token_counts_match_a_unigram_model(spark):
     model = pieces.read_model(spark)
     texts = [*ODD, " a  b ", "漢字 é\n\n"]
-    rows = table(spark, texts).select("doc_id", token_counts.token_count("text", model).alias("n")).orderBy("doc_id").collect()
-    original = SentencePieceProcessor(model_proto=unigram(model))
-    assert [r.n for r in rows] == [len(ids) for ids in original.encode([t or "" for t in texts])]
+    for counts in ((), token_counts.count_pieces(table(spark, texts), model)):
+        rows = table(spark, texts).select("doc_id", token_counts.token_count("text", model, counts).alias("n")).orderBy("doc_id").collect()
+        original = SentencePieceProcessor(model_proto=unigram(model, counts))
+        assert [r.n for r in rows] == [len(ids) for ids in original.encode([t or "" for t in texts])]
+
+
+def test_pieces_are_counted_in_distinct_words(spark):
+    model, texts = pieces.read_model(spark), [*ODD, " a  b ", "漢字 é\n\n"]
+    original, expected = SentencePieceProcessor(model_proto=model), Counter()
+    for word in {word for text in texts if text for word in text.split(" ")}:
+        expected.update(original.encode(word))
+    counts = token_counts.count_pieces(table(spark, texts), model)
+    assert {i: n for i, n in enumerate(counts) if n} == expected
+    assert sum(token_counts.count_pieces(table(spark, []), model)) == 0
+    assert token_counts.count_pieces(table(spark, texts), unigram(model, ())) == ()
+
+
+def test_estimated_scores_come_near_the_models_own_counts(spark):
+    # Everyday sentences, made up for the test.
+    texts = [
+        "The committee published its findings on regional transportation yesterday afternoon.",
+        "Researchers unexpectedly discovered several undocumented species near the mountains.",
+        "Our neighbours borrowed the wheelbarrow again and returned it surprisingly clean.",
+    ]
+    model, docs = pieces.read_model(spark), table(spark, texts)
+    own = [len(ids) for ids in SentencePieceProcessor(model_proto=model).encode(texts)]
+    rows = docs.select("doc_id", token_counts.token_count("text", model, token_counts.count_pieces(docs, model)).alias("n")).orderBy("doc_id").collect()
+    assert [r.n for r in rows] == pytest.approx(own, rel=0.05)
 
 
 def test_leaks_are_found_and_clean_texts_left_alone(spark):
