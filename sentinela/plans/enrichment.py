@@ -7,20 +7,19 @@ evaluation. Readers of the event table declare the 19-column schema and never
 see the extra column.
 
 `enrich_until_drained` works like a resubmission loop: rounds of at most
-`round_size` pending rows, oldest first, each written back before the next
-starts, until no untried pending row remains. A
-cursor over (timestamp_ms, source_id, source_type) marks what was tried, so a
-row left pending by a transient error is not taken again and no anti join over
-the tried keys is needed. Because each row's enrichment depends only on that
-row, the final table equals one `run_enrichment` pass, which is the job to use
-at scale; the round loop serves bounded, incremental runs.
+`round_size` pending rows, oldest first, each written back as a file of its own,
+until no untried pending row remains. The queue is sorted and numbered once, so
+every row is in exactly one round, and a row left pending by a transient error is
+not taken again. Because each row's enrichment depends only on that row, no round
+has to wait for the one before: a task writes its rounds in turn, and tasks work
+side by side. The final table equals one `run_enrichment` pass.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +45,8 @@ from sentinela.workspace import new_location
 
 LOG = logging.getLogger(__name__)
 _LONG_MIN = -(2**63)
+# monotonically_increasing_id counts a partition's rows in its lower 33 bits.
+_PIECE_BITS = 33
 
 
 def run_enrichment(
@@ -77,12 +78,20 @@ def enrich_pending_events(spark: SparkSession, base: str) -> DataFrame:
     return read_snapshot(spark, location)
 
 
-def _cursor_key() -> F.Column:
-    return F.struct(
-        F.coalesce(F.col("timestamp_ms"), F.lit(_LONG_MIN)).alias("t"),
-        F.col("source_id").alias("i"),
-        F.col("source_type").alias("s"),
-    )
+def _with_round(queue: DataFrame, round_size: int, location: str) -> DataFrame:
+    """Number the rounds of `round_size` rows that the queue makes, oldest rows first, as `round`.
+
+    The sorted queue is written to `location`. Each of its pieces numbers its own rows, so
+    only the number of rows in the pieces before it is added.
+    """
+    oldest_first = [F.coalesce(F.col("timestamp_ms"), F.lit(_LONG_MIN)), "source_id", "source_type"]
+    queue.orderBy(*oldest_first).withColumn("_place", F.monotonically_increasing_id()).write.parquet(location)
+    schema = T.StructType([*EVENT_READ_SCHEMA.fields, T.StructField("_place", T.LongType())])
+    placed = queue.sparkSession.read.schema(schema).parquet(location).withColumn("_piece", F.shiftright("_place", _PIECE_BITS))
+    sizes = placed.groupBy("_piece").agg(F.count("*").alias("_rows"))
+    before = sizes.select("_piece", (F.sum("_rows").over(Window.orderBy("_piece")) - F.col("_rows")).alias("_before"))
+    place = F.col("_before") + F.col("_place").bitwiseAND(F.lit((1 << _PIECE_BITS) - 1))
+    return placed.join(F.broadcast(before), "_piece").select(*EVENT_COLUMNS, F.floor(place / round_size).alias("round"))
 
 
 def enrich_in_rounds(
@@ -93,41 +102,17 @@ def enrich_in_rounds(
     location: str,
     round_size: int = 100,
 ) -> DataFrame:
-    """Enrich pending rows in rounds of `round_size`, writing each round back; return the final table."""
-    dictionary = Dictionary(categories)
-    places = Gazetteer(gazetteer)
-    places.answers = places.answers.persist()
-    cursor = None
-    rounds: list[str] = []
-    try:
-        while True:
-            queue = events.where(EN.is_pending())
-            if cursor is not None:
-                queue = queue.where(_cursor_key() > F.struct(*[F.lit(v).alias(n) for v, n in zip(cursor, "tis")]))
-            batch = queue.orderBy(
-                F.coalesce(F.col("timestamp_ms"), F.lit(_LONG_MIN)), "source_id", "source_type"
-            ).limit(round_size)
-            path = f"{location}/round={len(rounds)}"
-            run_enrichment(batch, dictionary, places, path)
-            last = (
-                spark.read.schema(EVENT_READ_SCHEMA)
-                .parquet(path)
-                .select(_cursor_key().alias("k"))
-                .agg(F.max("k").alias("k"), F.count(F.lit(1)).alias("n"))
-                .collect()[0]
-            )
-            if last.n == 0:
-                break
-            rounds.append(path)
-            cursor = (last.k.t, last.k.i, last.k.s)
-            if last.n < round_size:
-                break
-    finally:
-        places.answers.unpersist()
-    versions = events.select(*EVENT_COLUMNS)
-    for path in rounds:
-        versions = versions.unionByName(read_snapshot(spark, path))
-    return K.latest_versions(versions)
+    """Enrich pending rows in rounds of `round_size`, writing each round back; return the final table.
+
+    Each file of `location`/rounds holds one round, with its rows' outcomes.
+    """
+    queue = _with_round(events.where(EN.is_pending()).select(*EVENT_COLUMNS), round_size, f"{location}/queue")
+    enriched = EN.enrich_with_outcome(queue, categories, gazetteer, keep=("round",))
+    # Every round but the last is full, and the last comes last in its task, so a new file starts with each round.
+    in_turn = enriched.repartition("round").sortWithinPartitions("round")
+    in_turn.write.option("maxRecordsPerFile", round_size).parquet(f"{location}/rounds")
+    untouched = events.where(~EN.is_pending()).select(*EVENT_COLUMNS)
+    return K.latest_versions(untouched.unionByName(read_snapshot(spark, f"{location}/rounds")))
 
 
 def enrich_until_drained(spark: SparkSession, base: str, round_size: int = 100) -> DataFrame:
