@@ -46,6 +46,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         mark = new_mark
 
 
+def _passed_on(shares: DataFrame, gains: DataFrame) -> DataFrame:
+    """What each node gains when all nodes pass their last gains on.
+
+    The gains are shuffled, as a broadcast would take them through the driver at every step.
+    """
+    passed = shares.join(gains.select(F.col("node").alias("a"), "gain").hint("shuffle_hash"), "a")
+    return passed.groupBy(F.col("b").alias("node")).agg(F.lit(0).cast("long").alias("followers"), F.sum(F.col("gain") * F.col("share")).alias("gain"))
+
+
 def link_ranks(links: DataFrame, damping: float = 0.85, error: float = 1e-4) -> DataFrame:
     """(node, score, followers) for every node of `links` (a, b), where a passes its score on to the nodes b it leads to.
 
@@ -75,8 +84,7 @@ def link_ranks(links: DataFrame, damping: float = 0.85, error: float = 1e-4) ->
         left = gains.agg(F.sum("gain")).first()[0] or 0.0
         if left * damping / (1 - damping) <= error / 2:
             break
-        passed = shares.join(gains.select(F.col("node").alias("a"), "gain"), "a")
-        gains = passed.groupBy(F.col("b").alias("node")).agg(F.lit(0).cast("long").alias("followers"), F.sum(F.col("gain") * F.col("share")).alias("gain"))
+        gains = _passed_on(shares, gains)
         step += 1
     scores = spark.read.parquet(f"{folder}/gains").groupBy("node").agg(F.sum("gain").alias("score"), F.sum("followers").alias("followers"))
     total = scores.agg(F.sum("score")).first()[0]

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from sentinela.operators.graph import link_ranks
+from sentinela.operators.graph import _passed_on, link_ranks
 from sentinela.operators.lines import influential_accounts
 
 
@@ -44,6 +44,15 @@ def test_nothing_has_no_ranks(spark):
     assert link_ranks(spark.createDataFrame([(1, 1)], "a long, b long")).count() == 0
 
 
+def test_gains_do_not_pass_through_the_driver(spark, capsys):
+    shares = spark.createDataFrame([(1, 2, 0.85)], "a long, b long, share double")
+    gains = spark.createDataFrame([(1, 0, 2.0)], "node long, followers long, gain double")
+    passed = _passed_on(shares, gains)
+    assert [tuple(r) for r in passed.collect()] == [(2, 0, 1.7)]
+    passed.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_accounts_endorse_by_reposting(spark):
     # Made-up posts; two ids differ only beyond 2^53.
     big = 1 << 53
