@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import islice
 
 import numpy as np
@@ -42,6 +43,8 @@ BEYOND = 0.28
 # So many items are searched for in one pass over the documents.
 PASS_ITEMS = 1000
 _SLICE = 1 << 20
+# So many rows of a group are added up before the next run of it begins.
+_RUN = 32
 
 
 @dataclass
@@ -57,13 +60,24 @@ class Benchmark:
     space: np.ndarray  # latent vector of each word, idf included
     vectors: np.ndarray  # unit latent vector of each item
 
+    @cached_property
+    def shelves(self) -> tuple[np.ndarray, np.uint64, int]:
+        """Where the words with the same leading bits begin in `words`, by how many bits to shift for those, and how many words share them at most."""
+        bits = min(len(self.words).bit_length() + 4, 20)
+        shift = np.uint64(64 - bits)
+        begins = np.searchsorted(self.words, np.arange(1 << bits, dtype=np.uint64) << shift)
+        return np.minimum(begins, len(self.words) - 1), shift, int(np.diff(begins, append=len(self.words)).max())
+
     def places(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The benchmark words in texts: their place in `words`, the half passage they are in, and each text's first half."""
         counts = np.diff(words.offsets)
         halves = np.concatenate(([0], np.cumsum(-(-counts // self.half))))
-        known = np.minimum(np.searchsorted(self.words, words.hashes), len(self.words) - 1)
+        begins, shift, most = self.shelves
+        known = begins[(words.hashes >> shift).view(np.int64)]
+        for _ in range(most - 1):
+            known += (self.words[known] < words.hashes) & (known < len(self.words) - 1)
         hits = np.flatnonzero(self.words[known] == words.hashes)
-        text = np.searchsorted(words.offsets, hits, "right") - 1
+        text = np.repeat(np.arange(len(counts)), counts)[hits]
         return known[hits], halves[text] + (hits - words.offsets[text]) // self.half, halves
 
 
@@ -93,12 +107,27 @@ def read_benchmark(rows: list, columns: tuple[str, str, str | None]) -> list[Ben
     return found
 
 
-def _sums(rows: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
-    """Sum rows by group; groups are ascending."""
+def _sums(rows: np.ndarray, picked: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
+    """Sum the picked rows by group; groups are ascending.
+
+    Groups are cut into runs, and the first rows of all runs are added at once, then the second
+    ones and so on, the longest runs first, so that those with a next row stay together.
+    """
     out = np.zeros((size, rows.shape[1]), np.float32)
-    if len(rows):
-        starts = np.flatnonzero(np.diff(groups, prepend=-1))
-        out[groups[starts]] = np.add.reduceat(rows, starts)
+    if not len(picked):
+        return out
+    begins = np.flatnonzero(np.diff(groups, prepend=-1))
+    nth = np.arange(len(groups)) - np.repeat(begins, np.diff(begins, append=len(groups)))
+    starts = np.flatnonzero(nth % _RUN == 0)
+    lengths = np.diff(starts, append=len(groups))
+    order = np.argsort(-lengths, kind="stable")
+    runs, having = starts[order], len(starts) - np.cumsum(np.bincount(lengths))
+    total = rows[picked[runs]]
+    for i in range(1, len(having) - 1):
+        total[: having[i]] += rows[picked[runs[: having[i]] + i]]
+    if len(runs) > len(begins):
+        return _sums(total, np.argsort(order), groups[starts], size)
+    out[groups[runs]] = total
     return out
 
 
@@ -112,7 +141,8 @@ def _learn_weights(docs: DataFrame, benches: list[Benchmark]) -> None:
                 words = column_words(part)
                 for bench, total in zip(benches, totals):
                     terms, halves, firsts = bench.places(words)
-                    total[:-1] += np.bincount(np.unique(halves * len(bench.words) + terms) % len(bench.words), minlength=len(bench.words))
+                    held = np.sort(halves * len(bench.words) + terms)
+                    total[:-1] += np.bincount(held[np.diff(held, prepend=-1) > 0] % len(bench.words), minlength=len(bench.words))
                     total[-1] += firsts[-1]
         total = np.concatenate(totals)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["word", "n"])
@@ -162,12 +192,12 @@ def _learn_space(docs: DataFrame, benches: list[Benchmark]) -> None:
                     terms, halves, firsts = bench.places(words)
                     useful = bench.idf[terms] > 0
                     terms, halves = terms[useful], halves[useful]
-                    passages = _passages(_sums(weights[terms], halves, firsts[-1]), firsts)
+                    passages = _passages(_sums(weights, terms, halves, firsts[-1]), firsts)
                     around = passages.copy()
                     around[1:] += passages[:-1]
                     around[firsts[1:-1][firsts[1:-1] < firsts[-1]]] = passages[firsts[1:-1][firsts[1:-1] < firsts[-1]]]
                     order = np.argsort(terms, kind="stable")
-                    total += _sums(around[halves[order]], terms[order], len(bench.words))
+                    total += _sums(around, halves[order], terms[order], len(bench.words))
         total = np.concatenate([(total * bench.idf[:, None]).ravel() for total, bench in zip(totals, benches)])
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used].astype(np.float64))], ["place", "value"])
@@ -249,23 +279,26 @@ def _add_altered(words: Words, bench: Benchmark, block: int, found: list[dict])
     """Add the items of a block that are near a passage in the latent space and share enough words with it in order."""
     terms, halves, firsts = bench.places(words)
     useful = bench.idf[terms] > 0
-    latent = _passages(_sums(bench.space[terms[useful]], halves[useful], firsts[-1]), firsts)
+    latent = _passages(_sums(bench.space, terms[useful], halves[useful], firsts[-1]), firsts)
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    wanted, last = [item.tolist() for item in bench.items], -1
-    for passage, item in zip(*np.nonzero(latent @ bench.vectors.T >= COSINE)):
+    passages, items = np.divmod(np.flatnonzero(latent @ bench.vectors.T >= COSINE), len(bench.items))
+    # No common subsequence is longer than the number of words of the items that the passage holds at all.
+    least = OVERLAP_WITH_ANSWER * np.array([len(item) for item in bench.items])
+    enough = _passages(np.bincount(halves, minlength=firsts[-1]), firsts)[passages] >= least[items]
+    passages, items = passages[enough], items[enough]
+    texts = np.searchsorted(firsts, passages, "right") - 1
+    begins, ends = np.searchsorted(halves, passages), np.searchsorted(halves, np.minimum(passages + 2, firsts[texts + 1]))
+    wanted, known, last = [np.searchsorted(bench.words, item).tolist() for item in bench.items], terms.tolist(), -1
+    for passage, item, text, begin, end in zip(*(column.tolist() for column in (passages, items, texts, begins, ends))):
         if passage != last:
-            last, text = passage, int(np.searchsorted(firsts, passage, "right")) - 1
-            begin = words.offsets[text] + (passage - firsts[text]) * bench.half
-            stretch = words.hashes[begin : min(begin + 2 * bench.half, words.offsets[text + 1])]
-            held = set(stretch.tolist())
-        if found[text].get((block, item)) == 1:
-            continue
-        # No common subsequence is longer than the number of the item's words that occur at all.
-        if sum(map(held.__contains__, wanted[item])) < OVERLAP_WITH_ANSWER * len(wanted[item]):
+            last, held = passage, set(known[begin:end])
+        # Nor is it longer than the number of the item's own words among them.
+        if sum(map(held.__contains__, wanted[item])) < least[item] or found[text].get((block, item)) == 1:
             continue
-        share = _leak(bench, item, stretch)
+        start = words.offsets[text] + (passage - firsts[text]) * bench.half
+        share = _leak(bench, item, words.hashes[start : min(start + 2 * bench.half, words.offsets[text + 1])])
         if share > found[text].get((block, item), 0):
-            found[text][block, int(item)] = share
+            found[text][block, item] = share
 
 
 def leaks_in(text: Column | str, benches: list[Benchmark]) -> Column:

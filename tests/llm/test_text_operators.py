@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -276,6 +278,40 @@ def test_copies_in_capitals_are_found_in_every_alphabet(spark):
     assert {(r.doc_id, r.item_id, r.overlap) for r in found} == {(0, 0, 1.0), (1, 1, 1.0)}
 
 
+def test_sums_by_group_are_right_and_take_less_time_than_reduceat():
+    rng = np.random.default_rng(3)
+    rows, picked = rng.random((3000, 180), dtype=np.float32), rng.integers(0, 3000, 9000)
+    groups = np.sort(np.where(rng.random(9000) < 0.2, 5, rng.integers(0, 700, 9000)))  # one group is far larger than the others
+
+    def plain():
+        out, starts = np.zeros((702, 180), np.float32), np.flatnonzero(np.diff(groups, prepend=-1))
+        out[groups[starts]] = np.add.reduceat(rows[picked], starts)
+        return out
+
+    def seconds(function):
+        start = time.process_time()
+        function()
+        return time.process_time() - start
+
+    def quick():
+        return decontamination._sums(rows, picked, groups, 702)
+
+    np.testing.assert_allclose(quick(), plain(), rtol=1e-4)
+    assert not decontamination._sums(rows, picked[:0], groups[:0], 4).any()
+    assert min(seconds(quick) for _ in range(15)) < min(seconds(plain) for _ in range(15))
+
+
+def test_benchmark_words_are_placed_by_text_and_half_passage():
+    items, texts = [sentence(i, 20 + i % 9) for i in range(60)], ["", sentence(3, 70), "unknown", sentence(80, 31), ""]
+    bench, = decontamination.read_benchmark([{"item_id": i, "text": item} for i, item in enumerate(items)], ("item_id", "text", None))
+    known, half = {word for item in items for word in item.split()}, bench.half
+    terms, halves, firsts = bench.places(column_words(pa.array(texts)))
+    assert firsts.tolist() == np.cumsum([0] + [-(-len(text.split()) // half) for text in texts]).tolist()
+    expected = [(word, firsts[i] + at // half) for i, text in enumerate(texts) for at, word in enumerate(text.split()) if word in known]
+    assert bench.words[terms].tolist() == column_words(pa.array([" ".join(word for word, _ in expected)])).hashes.tolist()
+    assert halves.tolist() == [place for _, place in expected]
+
+
 def test_common_subsequence_matches_plain_dynamic_programming():
     for seed in range(20):
         a, b = sentence(seed, 20).split(), sentence(seed + 100, 30).split()
